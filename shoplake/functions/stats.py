@@ -1,19 +1,17 @@
 """Statistics Spark has no built-in for.
 
 The confidence band of a least-squares line needs a quantile of Student's t
-distribution.  It is one scalar per fitted line, so it is evaluated in a
-vectorised pandas UDF over the (tiny) frame of fit statistics, from the
-regularised incomplete beta function.
+distribution.  ``t_quantile_975`` is a native column expression;
+``student_t_quantile`` is the exact numeric routine (regularised incomplete
+beta plus bisection) that its table comes from and that tests check it by.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 
 def _betacf(a: float, b: float, x: float) -> float:
@@ -85,11 +83,37 @@ def student_t_quantile(p: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-@F.pandas_udf(DoubleType())
-def _t975(df: pd.Series) -> pd.Series:
-    return df.map(lambda v: None if pd.isna(v) or v <= 0 else student_t_quantile(0.975, float(v)))
+# 0.975 quantiles of Student's t for 1 to 29 degrees of freedom (two-sided
+# 95% critical values), as computed by ``student_t_quantile``.
+T975_SMALL_DF = (
+    12.706204736175, 4.302652729749, 3.182446305284, 2.776445105198, 2.570581835636,
+    2.446911851145, 2.364624251593, 2.306004135204, 2.262157162798, 2.228138851986,
+    2.200985160092, 2.178812829667, 2.160368656463, 2.144786687918, 2.131449545560,
+    2.119905299221, 2.109815577833, 2.100922040241, 2.093024054408, 2.085963447266,
+    2.079613844728, 2.073873067904, 2.068657610419, 2.063898561628, 2.059538552753,
+    2.055529438643, 2.051830516480, 2.048407141795, 2.045229642133,
+)
+
+# 0.975 quantile of the standard normal distribution.
+Z975 = 1.959963984540054
 
 
 def t_quantile_975(dof: Column) -> Column:
-    """0.975 quantile of Student's t for a column of degrees of freedom."""
-    return _t975(dof.cast("double"))
+    """0.975 quantile of Student's t for a column of degrees of freedom.
+
+    A native expression, so it stays inside whole-stage code generation:
+    tabulated values below 30 degrees of freedom, and above that the
+    Cornish-Fisher expansion in 1/dof to the fourth order, whose error there
+    is below 4e-8.
+    """
+    v = dof.cast("double")
+    z = Z975
+    g1 = (z ** 3 + z) / 4
+    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96
+    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384
+    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160
+    series = F.lit(z) + g1 / v + g2 / v ** 2 + g3 / v ** 3 + g4 / v ** 4
+    expr = F.when(v.isNull() | (v < 1), F.lit(None).cast("double"))
+    for i, t in enumerate(T975_SMALL_DF, start=1):
+        expr = expr.when(v == i, F.lit(t))
+    return expr.otherwise(series)
