@@ -235,3 +235,14 @@ def batch_gate(df: DataFrame, spec: Entity, rules: Sequence[Rule] | None = None)
         F.count_if(~F.col("_empty")).alias("rows"),
         F.count_if(~F.col("_empty") & (F.size("_reasons") > 0)).alias("failed_rows"))
     return agg.withColumn("accepted", F.col("failed_rows") == 0)
+
+
+def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``batch`` whose key the stored table does not hold (repeats kept)."""
+    return batch.join(stored.select(key), key, "left_anti")
+
+
+def resume_load(uploads: DataFrame, spec: Entity, store: str) -> DataFrame:
+    """Finish a load that stopped part-way: apply every batch the store's log
+    lacks, overwriting any unlogged partial write; returns the status."""
+    return load_entity(uploads, spec, store, on_invalid=None, skip_applied=True)

@@ -15,7 +15,7 @@ from shoplake.plans.loads import load_entity
 from shoplake.schema import ENTITIES
 from shoplake.session import ensure_checkpoint_dir
 from shoplake.sources.tables import Tables
-from shoplake.sources.uploads import CSV_OPTIONS
+from shoplake.sources.uploads import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def stamp(run_time: dt.datetime) -> str:
@@ -32,7 +32,7 @@ def write_single_csv(df: DataFrame, out_dir: str, file_name: str) -> str:
     """
     spark = df.sparkSession
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    (df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+    (df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
      .option("header", "true").csv(staging))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -20,14 +20,23 @@ from pyspark.sql import functions as F
 
 from shoplake.schema import Entity
 
-# CSV dialect of the uploads: RFC 4180 quoting, quotes doubled inside values.
+# CSV dialect of the uploads: RFC 4180 quoting with quotes doubled inside
+# values, padding kept, a missing field is null and a quoted "" is empty text.
+CSV_WRITE_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+}
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # Only an absent field is null, so no text stands for null.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }
@@ -80,4 +89,4 @@ def _cast_text(text: DataFrame, spec: Entity) -> DataFrame:
 def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
     """Write ``df`` as header CSV in the upload dialect (values kept as text)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(folder)
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(folder)
