@@ -90,6 +90,25 @@ def plan_load(rows: DataFrame, key: str, business: Sequence[str],
     return g.select(*group, "n", "status", "inserted", "repeated", ROW)
 
 
+def first_agreeing_rows(rows: DataFrame, key: str, business: Sequence[str],
+                        batch: Column | str | None, carry: Sequence[str] = ()) -> DataFrame:
+    """The stored rows alone, without classifying every batch.
+
+    Two hash aggregations, both combining map-side: per (key, batch) whether
+    the rows agree and the smallest full row; then per key the row of the
+    earliest agreeing batch.  Same rows as ``stored_rows(plan_load(...))``
+    for a load into an empty store.
+    """
+    batch_col = F.lit(0) if batch is None else (F.col(batch) if isinstance(batch, str) else batch)
+    biz = F.struct(*[F.col(c) for c in business])
+    full = F.struct(*[F.col(c) for c in list(business) + [c for c in carry if c not in business]])
+    g = rows.withColumn(BATCH, batch_col).groupBy(key, BATCH).agg(
+        F.min(biz).alias("_lo"), F.max(biz).alias("_hi"), F.min(full).alias(ROW))
+    first = g.groupBy(key).agg(F.min(F.when(F.col("_lo") == F.col("_hi"),
+                                            F.struct(F.col(BATCH), F.col(ROW)))).alias("_s"))
+    return first.where(F.col("_s").isNotNull()).select(f"_s.{ROW}.*")
+
+
 def stored_rows(plan: DataFrame) -> DataFrame:
     """The rows a load inserts: one per new key, with its business and carried columns."""
     return plan.where(F.col("inserted") == 1).select(f"{ROW}.*")

@@ -60,7 +60,9 @@ def first_seen_plan(df: DataFrame, spec: Entity,
 
 def first_seen(df: DataFrame, spec: Entity) -> DataFrame:
     """The stored rows of an unvalidated insert-only load, in spec columns."""
-    return insert_only.stored_rows(first_seen_plan(df, spec)).select(spec.column_names)
+    return insert_only.first_agreeing_rows(
+        loadable(df, spec), spec.key, spec.business_columns, spec.batch_by,
+        carry=spec.upload_columns).select(spec.column_names)
 
 
 def typed_orders(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ review_count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.stats import t_quantile_975
@@ -196,9 +196,12 @@ def _total() -> Column:
 
 
 def _with_mean(agg: DataFrame, value: str, name: str) -> DataFrame:
-    """Attach the mean of ``value`` over groups where it is not null (one-row broadcast)."""
-    mean = agg.agg(F.avg(F.col(value).cast("double")).alias(name))
-    return agg.crossJoin(F.broadcast(mean))
+    """Attach the mean of ``value`` over groups where it is not null.
+
+    A window over the aggregated rows (one per group), so the facts are
+    aggregated once and not recomputed for the mean.
+    """
+    return agg.withColumn(name, F.avg(F.col(value).cast("double")).over(Window.partitionBy()))
 
 
 def revenue_by_category(f: DataFrame) -> DataFrame:
@@ -219,9 +222,21 @@ BAND_BELOW = "3. Below the average"
 
 
 def city_sales_bands(f: DataFrame) -> DataFrame:
-    stats = city_sales_stats(f)
+    """Revenue per (country, city) banded against the mean and sd of city totals.
+
+    City totals (by city alone) are summed from the (country, city) totals,
+    so the facts are aggregated once; the statistics are windows over those
+    aggregated rows, one value per city.
+    """
     agg = f.groupBy("country", "city").agg(_total().alias("sales_amount"))
-    x = agg.crossJoin(F.broadcast(stats))
+    by_city = Window.partitionBy("city")
+    everything = Window.partitionBy()
+    x = (agg.withColumn("_city_total", F.sum("sales_amount").over(by_city))
+         .withColumn("_first", F.row_number().over(
+             by_city.orderBy(F.asc_nulls_first("country"))) == 1))
+    per_city = F.when(F.col("_first"), F.col("_city_total").cast("double"))
+    x = (x.withColumn("mean", F.avg(per_city).over(everything))
+         .withColumn("sd", F.stddev_samp(per_city).over(everything)))
     v, m, s = F.col("sales_amount").cast("double"), F.col("mean"), F.col("sd")
     band = (F.when(F.coalesce(v > m, F.lit(False)), F.lit(BAND_OVER))
             .when(F.coalesce(v > m - s, F.lit(False)), F.lit(BAND_SLIGHTLY))
