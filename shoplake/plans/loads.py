@@ -113,13 +113,16 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
                 skip_applied: bool = False,
                 status_by: Sequence[str] = (),
                 table: str | None = None,
-                write: bool = True) -> DataFrame:
+                write: bool = True,
+                replay: bool = False) -> DataFrame:
     """Validated insert-only load of ``df`` into ``store``; returns the status.
 
     ``on_invalid``: ``"reject_batch"`` refuses a whole batch holding a failing
     row or a null key; ``"quarantine"`` writes failing rows with their rule
     names to ``<store>/<table>_quarantine`` and loads the others; None loads
-    without rules.  ``skip_applied`` leaves out batches the store's log
+    without rules.  ``replay`` marks a recomputation of the same commit unit
+    (a stream micro-batch run again), whose own rows are then not taken as
+    stored.  ``skip_applied`` leaves out batches the store's log
     already holds (resuming); otherwise every row is classified against the
     stored keys, so a rerun reports them as existing.  The status has one row
     per ``status_by`` group with rows_read, rows_empty, rows_null_key,
@@ -160,7 +163,10 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
         candidates = base_v.where(~F.col("_empty") & F.col(spec.key).isNotNull())
 
     stored_schema = spec.struct_type()
-    stored = st.read_stored(spark, store, table, stored_schema, exclude_unit=unit)
+    # A replayed stream micro-batch must not see its own earlier attempt as
+    # stored; a rerun of a finished load must see everything logged.
+    stored = st.read_stored(spark, store, table, stored_schema,
+                            exclude_unit=unit if replay else None)
     plan = insert_only.plan_load(
         candidates, spec.key, spec.business_columns, spec.batch_by,
         carry=spec.upload_columns, file_col=file_split(spec),

@@ -39,7 +39,7 @@ def start_load_stream(spark: SparkSession, landing: str, store: str, checkpoint:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         status = load_entity(batch, spec, store, on_invalid=on_invalid,
-                             status_by=("upload_file",), write=True)
+                             status_by=("upload_file",), write=True, replay=True)
         unit = _unit_of(batch, spec)
         if unit is not None:
             st.write_rows(status, store, f"{spec.name}_status", unit)

@@ -3,10 +3,13 @@ small scale factor."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from shoplake.plans import catalog
 from shoplake.plans import reference_sql as ref
+from tests.conftest import data_root
 from tests.frames import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -86,15 +89,23 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONNECTIONS: dict[str, object] = {}
+
+
+def _con(folder: str):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
 
 
+# sf0.001: the smallest generated scale; odd: a small copy with nulls,
+# repeated rows and repeated keys.
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_reference_sql(spark, name, folder):
+    data_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
-    df = job(spark, sf001)
+    df = job(spark, data_dir)
     got = rows_of_spark(df)
-    want = rows_of_duck(con, sql, df.columns)
-    assert_same_rows(got, want, name)
+    want = rows_of_duck(_con(data_dir), sql, df.columns)
+    assert_same_rows(got, want, f"{name} on {folder}")
