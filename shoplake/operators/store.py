@@ -2,21 +2,22 @@
 
 Layout under a store folder:
 
-* ``<store>/<table>/load_unit=<unit>/``: Parquet rows, one partition per
-  commit unit.  A unit is written with dynamic partition overwrite, so
-  writing the same unit again replaces it instead of adding to it.
-* ``<store>/_log/<table>/``: one row per applied batch and its unit,
-  appended only after the unit's rows are committed.
-
-Readers see only logged units.  A run that stops after writing rows but
-before logging them leaves an unlogged unit that readers ignore; the resumed
-run recomputes the same unit (unit names are derived from the batches they
-hold) and overwrites it.  Together this gives each batch exactly one
-application, however often a load stops and restarts.
+* ``<store>/<table>/load_unit=<unit>/attempt=<id>/``: Parquet rows.  A unit
+  is one commit of a load; every attempt at writing it goes to a fresh
+  attempt folder, so a write never touches what an earlier attempt left.
+* ``<store>/_log/<table>/``: one row per applied batch with its unit and the
+  attempt that holds its rows, appended only after those rows are committed.
+
+Readers see only logged attempts, the latest one per unit.  A run that stops
+after writing rows but before logging them leaves an unlogged attempt that
+readers ignore; the resumed run writes the unit again as a new attempt and
+logs that.  Each batch thus has exactly one application, however often a
+load stops and restarts, and nothing is deleted on the way.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 UNIT = "load_unit"
-LOG_SCHEMA = "load_unit string, batch string, logged_at timestamp"
+ATTEMPT = "attempt"
+LOG_SCHEMA = "load_unit string, batch string, attempt string, logged_at timestamp"
 
 
 def table_path(store: str, table: str) -> str:
@@ -55,41 +57,57 @@ def applied_batches(spark: SparkSession, store: str, table: str) -> DataFrame:
     return log.select(UNIT, "batch").distinct()
 
 
-def read_stored(spark: SparkSession, store: str, table: str, schema: StructType,
+def committed(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """(load_unit, attempt): the latest logged attempt of every unit."""
+    log = _read_or_empty(spark, log_path(store, table), StructType.fromDDL(LOG_SCHEMA))
+    return (log.where(F.col(ATTEMPT).isNotNull()).groupBy(UNIT)
+            .agg(F.max_by(ATTEMPT, F.struct("logged_at", ATTEMPT)).alias(ATTEMPT)))
+
+
+def read_stored(spark: SparkSession, store: str, table: str, schema: StructType | None = None,
                 exclude_unit: str | None = None) -> DataFrame:
-    """Rows of logged units (optionally leaving one unit out), with ``load_unit``."""
-    full = StructType(list(schema.fields)).add(UNIT, "string")
-    rows = _read_or_empty(spark, table_path(store, table), full)
-    units = applied_batches(spark, store, table).select(UNIT).distinct()
+    """Rows of logged attempts (optionally leaving one unit out), with ``load_unit``.
+
+    ``schema`` gives the row columns; without it they are read from the files.
+    """
+    if schema is None:
+        rows = spark.read.parquet(table_path(store, table))
+    else:
+        full = StructType(list(schema.fields)).add(UNIT, "string").add(ATTEMPT, "string")
+        rows = _read_or_empty(spark, table_path(store, table), full)
+    units = committed(spark, store, table)
     if exclude_unit is not None:
         units = units.where(F.col(UNIT) != exclude_unit)
-    return rows.join(units, UNIT, "left_semi")
+    return rows.join(units, [UNIT, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
-def write_rows(rows: DataFrame, store: str, table: str, unit: str) -> None:
-    """Write ``rows`` as commit unit ``unit``, replacing any earlier copy of it."""
-    (rows.withColumn(UNIT, F.lit(unit))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(UNIT)
+def write_rows(rows: DataFrame, store: str, table: str, unit: str) -> str:
+    """Write ``rows`` as a new attempt of commit unit ``unit``; returns the attempt id."""
+    attempt = "a" + uuid.uuid4().hex
+    (rows.withColumn(UNIT, F.lit(unit)).withColumn(ATTEMPT, F.lit(attempt))
+     .write.mode("append")
+     .partitionBy(UNIT, ATTEMPT)
      .parquet(table_path(store, table)))
+    return attempt
 
 
 def log_unit(spark: SparkSession, store: str, table: str, unit: str,
-             batches: Sequence[str] | DataFrame) -> None:
-    """Record ``unit`` and the batches it applied; called after its rows commit."""
+             batches: Sequence[str] | DataFrame, attempt: str) -> None:
+    """Record ``unit``, the batches it applied and the attempt holding its
+    rows; called after those rows commit."""
     if isinstance(batches, DataFrame):
         entries = batches.select(F.lit(unit).alias(UNIT),
                                  F.col(batches.columns[0]).cast("string").alias("batch"))
     else:
         entries = spark.createDataFrame(
             [(unit, b) for b in batches] or [(unit, None)], "load_unit string, batch string")
-    (entries.withColumn("logged_at", F.current_timestamp())
+    (entries.withColumn(ATTEMPT, F.lit(attempt))
+     .withColumn("logged_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(log_path(store, table)))
 
 
 def write_unit(rows: DataFrame, store: str, table: str, unit: str,
-               batches: Sequence[str]) -> None:
-    """Write a unit's rows, then log it."""
-    write_rows(rows, store, table, unit)
-    log_unit(rows.sparkSession, store, table, unit, batches)
+               batches: Sequence[str] | DataFrame) -> None:
+    """Write a unit's rows as a new attempt, then log it."""
+    attempt = write_rows(rows, store, table, unit)
+    log_unit(rows.sparkSession, store, table, unit, batches, attempt)

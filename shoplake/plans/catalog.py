@@ -61,7 +61,7 @@ def gated_load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     status = loads.load_entity(Tables(spark, data_dir).purchases, PURCHASES, store,
                                on_invalid="reject_batch", skip_applied=True,
                                status_by=("upload_file",))
-    status.write.mode("overwrite").parquet(f"{store}/_status/purchases")
+    status.write.mode("errorifexists").parquet(f"{store}/_status/purchases")
     return loads.typed_orders(_stored(spark, store, "purchases", PURCHASES))
 
 
@@ -77,8 +77,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order uploads split into loadable rows and a quarantine with reasons."""
     out = new_run_dir(spark, "quarantine_rows")
     loadable, quarantined = loads.split_quarantine(Tables(spark, data_dir).purchases, PURCHASES)
-    loadable.write.mode("overwrite").parquet(f"{out}/loadable")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    loadable.write.mode("errorifexists").parquet(f"{out}/loadable")
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

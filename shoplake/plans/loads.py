@@ -197,11 +197,12 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
         if on_invalid == "quarantine":
             q = base.where(failing).select(
                 *spec.column_names, F.col("_reasons").alias("failed_rules"))
-            st.write_rows(q, store, f"{table}_quarantine", unit)
-        st.write_rows(insert_only.stored_rows(plan).select(spec.column_names), store, table, unit)
+            q_attempt = st.write_rows(q, store, f"{table}_quarantine", unit)
+        attempt = st.write_rows(insert_only.stored_rows(plan).select(spec.column_names),
+                                store, table, unit)
         if on_invalid == "quarantine":
-            st.log_unit(spark, store, f"{table}_quarantine", unit, batches)
-        st.log_unit(spark, store, table, unit, batches)
+            st.log_unit(spark, store, f"{table}_quarantine", unit, batches, q_attempt)
+        st.log_unit(spark, store, table, unit, batches, attempt)
     plan.unpersist()
     base.unpersist()
     return status

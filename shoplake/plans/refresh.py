@@ -28,20 +28,21 @@ def write_single_csv(df: DataFrame, out_dir: str, file_name: str) -> str:
 
     Spark writes folders of part files; the one part file is written to a
     staging folder made for this call, moved to its final name, and the
-    staging folder removed.
+    staging folder removed.  An existing file of that name is an error: the
+    name carries the run time, so a clash means two runs share one stamp.
     """
     spark = df.sparkSession
-    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    (df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
-     .option("header", "true").csv(staging))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{file_name}")
+    if target.getFileSystem(conf).exists(target):
+        raise FileExistsError(f"{out_dir.rstrip('/')}/{file_name} exists; reports are never overwritten")
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    (df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+     .option("header", "true").csv(staging))
     src_dir = jvm.org.apache.hadoop.fs.Path(staging)
     fs = src_dir.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
     fs.rename(parts[0], target)
     fs.delete(src_dir, True)
     return f"{out_dir.rstrip('/')}/{file_name}"
@@ -100,7 +101,7 @@ def refresh_chart_data(data: RetailData, out_dir: str, grain: str = "wide") -> D
     counts = []
     for name, df in chart_datasets(data, facts).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).agg(
             F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
@@ -142,9 +143,9 @@ def nightly_refresh(spark: SparkSession, data_dir: str, work_dir: str,
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     tables = Tables(spark, data_dir)
     store = f"{work_dir}/store"
-    quality.validation_summary(tables).write.mode("overwrite").parquet(f"{work_dir}/quality/summary")
+    quality.validation_summary(tables).write.mode("errorifexists").parquet(f"{work_dir}/quality/summary")
     status = load_all_entities(tables, store, on_invalid="quarantine")
-    status.write.mode("overwrite").parquet(f"{work_dir}/load_status")
+    status.write.mode("errorifexists").parquet(f"{work_dir}/load_status")
     data = stored_data(spark, store)
     exported = export_reports(data, f"{work_dir}/reports", run_time)
     charts = refresh_chart_data(data, f"{work_dir}/charts")

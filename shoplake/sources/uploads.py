@@ -89,4 +89,4 @@ def _cast_text(text: DataFrame, spec: Entity) -> DataFrame:
 def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
     """Write ``df`` as header CSV in the upload dialect (values kept as text)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(folder)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(folder)

@@ -42,8 +42,7 @@ def start_load_stream(spark: SparkSession, landing: str, store: str, checkpoint:
                              status_by=("upload_file",), write=True, replay=True)
         unit = _unit_of(batch, spec)
         if unit is not None:
-            st.write_rows(status, store, f"{spec.name}_status", unit)
-            st.log_unit(spark, store, f"{spec.name}_status", unit, [str(batch_id)])
+            st.write_unit(status, store, f"{spec.name}_status", unit, [str(batch_id)])
 
     writer = (uploads.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -60,10 +59,7 @@ def _unit_of(batch: DataFrame, spec: Entity) -> str | None:
 
 def stream_status(spark: SparkSession, store: str, spec: Entity) -> DataFrame:
     """Per-file status rows of every applied micro-batch."""
-    path = st.table_path(store, f"{spec.name}_status")
-    status = spark.read.parquet(path)
-    units = st.applied_batches(spark, store, f"{spec.name}_status").select(st.UNIT).distinct()
-    return status.join(units, st.UNIT, "left_semi").drop(st.UNIT)
+    return st.read_stored(spark, store, f"{spec.name}_status").drop(st.UNIT)
 
 
 def start_daily_units_stream(spark: SparkSession, store: str, products: DataFrame,
@@ -99,17 +95,17 @@ def start_daily_units_stream(spark: SparkSession, store: str, products: DataFram
     units = joined.groupBy("event_time", "order_date", "category_id", "category_name").agg(
         F.sum("quantity").alias("units_sold"))
 
+    # Each micro-batch is one commit unit of ``out``: a replayed batch is
+    # written as a new attempt and readers take the latest logged one.
     def write_units(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("micro_batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("micro_batch").parquet(f"{out}/units"))
+        st.write_unit(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")),
+                      out, "units", f"b{batch_id}", [str(batch_id)])
 
     def write_late(batch: DataFrame, batch_id: int) -> None:
         late = (batch.where(F.col("late")).dropDuplicates(["order_id"])
                 .groupBy("upload_file").agg(F.count(F.lit(1)).alias("late_orders")))
-        (late.withColumn("micro_batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("micro_batch").parquet(f"{out}/late_orders"))
+        st.write_unit(late.withColumn("micro_batch", F.lit(batch_id).cast("bigint")),
+                      out, "late_orders", f"b{batch_id}", [str(batch_id)])
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -125,7 +121,7 @@ def start_daily_units_stream(spark: SparkSession, store: str, products: DataFram
 def daily_units_result(spark: SparkSession, out: str) -> DataFrame:
     """Final running units: the latest update of each group, summed per
     (order date, category) across event-time groups."""
-    u = spark.read.parquet(f"{out}/units")
+    u = st.read_stored(spark, out, "units").drop(st.UNIT)
     latest = (u.groupBy("event_time", "order_date", "category_id", "category_name")
               .agg(F.max_by("units_sold", "micro_batch").alias("units_sold")))
     return (latest.groupBy("order_date", "category_id", "category_name")
