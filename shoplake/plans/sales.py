@@ -124,12 +124,16 @@ def wide_facts(data: RetailData) -> DataFrame:
     x = orders.join(addr, "customer_id")
     bill_rows = _one(F.col("bill_rows"))
     n_subs, n_promos, n_revs = _one(F.col("subs")), _one(F.col("promos")), _one(F.col("revs"))
-    # Exact decimal arithmetic: every factor is narrowed so the declared
-    # product stays within 38 digits at scale 8 (an overflow raises).
+    # Exact decimal arithmetic: the factors are narrowed so the declared
+    # product stays within 38 digits at scale 8, and an overflow raises.
+    # One wide row's amount (price x quantity x multipliers) gets 11 integer
+    # digits; the fan-out weight gets 18, since one customer may hold a large
+    # share of all reviews and so repeat each order that many times.
     base = (F.col("price") * F.col("quantity")).cast("decimal(20,4)")
     mult = F.coalesce(F.col("mult_sum"), F.lit(1)).cast("decimal(8,4)")
-    weight = (bill_rows * n_subs * n_revs).cast("decimal(8,0)")
-    amount = (base * mult * weight).cast(AMOUNT)
+    per_row = (base * mult).cast("decimal(19,8)")
+    weight = (bill_rows * n_subs * n_revs).cast("decimal(18,0)")
+    amount = (per_row * weight).cast(AMOUNT)
     side = (bill_rows * n_subs * n_promos).cast("bigint")
     return x.select(
         "customer_id", "city", "country", "order_date", "category_name", "product_id",
