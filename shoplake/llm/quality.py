@@ -26,9 +26,10 @@ COMMON_WORDS = {
 }
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-# From these lengths on a histogram is judged, and these distances are too far.
-MIN_CHARS, MAX_CHAR_DISTANCE = 200, 0.16
-MIN_COUNTED_WORDS, MAX_WORD_DISTANCE = 100, 0.35
+# From these lengths on a histogram is judged. Beyond these distances, noise
+# aside, documents labelled as good prose do not lie.
+MIN_CHARS, MAX_CHAR_DISTANCE = 200, 0.20
+MIN_COUNTED_WORDS, MAX_WORD_DISTANCE = 100, 0.10
 
 
 def _times(text: Column, pattern: str) -> Column:
