@@ -5,8 +5,12 @@ Layout under a store folder:
 * ``<store>/<table>/load_unit=<unit>/attempt=<id>/``: Parquet rows.  A unit
   is one commit of a load; every attempt at writing it goes to a fresh
   attempt folder, so a write never touches what an earlier attempt left.
-* ``<store>/_log/<table>/``: one row per applied batch with its unit and the
-  attempt that holds its rows, appended only after those rows are committed.
+* ``<store>/_log/<table>/``: one row per applied batch with its unit, the
+  attempt that holds its rows and their number, appended only after those rows
+  are committed.
+
+Every load is a unit of its own, so it adds to what earlier loads stored. Only
+a stream that runs a micro-batch again reuses that micro-batch's unit.
 
 Readers see only logged attempts, the latest one per unit.  A run that stops
 after writing rows but before logging them leaves an unlogged attempt that
@@ -27,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 UNIT = "load_unit"
 ATTEMPT = "attempt"
-LOG_SCHEMA = "load_unit string, batch string, attempt string, logged_at timestamp"
+LOG_SCHEMA = "load_unit string, batch string, attempt string, logged_at timestamp, rows_inserted bigint"
 
 
 def table_path(store: str, table: str) -> str:
@@ -51,10 +55,21 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
+def new_unit() -> str:
+    """A commit unit name that no other load has."""
+    return "u" + uuid.uuid4().hex
+
+
 def applied_batches(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """(load_unit, batch) of every logged batch."""
+    """(batch, commit_unit, applied_at, rows_inserted) of every logged batch.
+
+    Unit and time are those of the load that first applied the batch; rows that
+    a later load added under the same batch name count as well.
+    """
     log = _read_or_empty(spark, log_path(store, table), StructType.fromDDL(LOG_SCHEMA))
-    return log.select(UNIT, "batch").distinct()
+    return (log.join(committed(spark, store, table), [UNIT, ATTEMPT], "left_semi").groupBy("batch")
+            .agg(F.min_by(UNIT, F.struct("logged_at", UNIT)).alias("commit_unit"),
+                 F.min("logged_at").alias("applied_at"), F.sum("rows_inserted").alias("rows_inserted")))
 
 
 def committed(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -96,11 +111,13 @@ def log_unit(spark: SparkSession, store: str, table: str, unit: str,
     """Record ``unit``, the batches it applied and the attempt holding its
     rows; called after those rows commit."""
     if isinstance(batches, DataFrame):
-        entries = batches.select(F.lit(unit).alias(UNIT),
-                                 F.col(batches.columns[0]).cast("string").alias("batch"))
+        counted = F.col("rows_inserted") if "rows_inserted" in batches.columns else F.lit(None)
+        entries = batches.select(F.lit(unit).alias(UNIT), F.col(batches.columns[0]).cast("string").alias("batch"),
+                                 counted.cast("bigint").alias("rows_inserted"))
     else:
         entries = spark.createDataFrame(
-            [(unit, b) for b in batches] or [(unit, None)], "load_unit string, batch string")
+            [(unit, b, None) for b in batches] or [(unit, None, None)],
+            "load_unit string, batch string, rows_inserted bigint")
     (entries.withColumn(ATTEMPT, F.lit(attempt))
      .withColumn("logged_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(log_path(store, table)))

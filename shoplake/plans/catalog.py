@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import store as st
-from shoplake.plans import audits, loads, quality, refresh, reports, sales
+from shoplake.plans import audits, customers, loads, quality, refresh, reports, sales
 from shoplake.plans.context import RetailData
-from shoplake.schema import PRODUCTS, PURCHASES, SHOPPERS
+from shoplake.schema import ENTITIES, PRODUCTS, PURCHASES, SHOPPERS
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import Tables
 
@@ -35,7 +35,7 @@ def first_seen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the order uploads; the stored order table."""
     store = new_run_dir(spark, "first_seen_orders")
     loads.load_entity(Tables(spark, data_dir).purchases, PURCHASES, store,
-                      on_invalid=None, skip_applied=True)
+                      on_invalid=None)
     return loads.typed_orders(_stored(spark, store, "purchases", PURCHASES))
 
 
@@ -43,7 +43,7 @@ def first_seen_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the product uploads; the stored product table."""
     store = new_run_dir(spark, "first_seen_products")
     loads.load_entity(Tables(spark, data_dir).products, PRODUCTS, store,
-                      on_invalid=None, skip_applied=True)
+                      on_invalid=None)
     return loads.typed_products(_stored(spark, store, "products", PRODUCTS))
 
 
@@ -51,7 +51,7 @@ def first_seen_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the customer uploads; the stored customer table."""
     store = new_run_dir(spark, "first_seen_shoppers")
     loads.load_entity(Tables(spark, data_dir).shoppers, SHOPPERS, store,
-                      on_invalid=None, skip_applied=True)
+                      on_invalid=None)
     return _stored(spark, store, "shoppers", SHOPPERS)
 
 
@@ -59,7 +59,7 @@ def gated_load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated order load where one failing row rejects its upload file."""
     store = new_run_dir(spark, "gated_load_purchases")
     status = loads.load_entity(Tables(spark, data_dir).purchases, PURCHASES, store,
-                               on_invalid="reject_batch", skip_applied=True,
+                               on_invalid="reject_batch",
                                status_by=("upload_file",))
     status.write.mode("errorifexists").parquet(f"{store}/_status/purchases")
     return loads.typed_orders(_stored(spark, store, "purchases", PURCHASES))
@@ -69,7 +69,7 @@ def quarantine_load_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer load storing valid new rows and quarantining failing rows."""
     store = new_run_dir(spark, "quarantine_load_shoppers")
     loads.load_entity(Tables(spark, data_dir).shoppers, SHOPPERS, store,
-                      on_invalid="quarantine", skip_applied=True)
+                      on_invalid="quarantine")
     return _stored(spark, store, "shoppers", SHOPPERS)
 
 
@@ -297,3 +297,32 @@ def approx_price_quantiles(spark, data_dir):
 def approx_top_products_by_units(spark, data_dir):
     return audits.approx_top_products_by_units(_data(spark, data_dir))
 
+
+def load_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all twelve tables without rules, then read from the log what each batch added."""
+    store, tables, history = new_run_dir(spark, "load_status_history"), Tables(spark, data_dir), None
+    for name, spec in ENTITIES.items():
+        loads.load_entity(tables[name], spec, store, on_invalid=None)
+        batches = st.applied_batches(spark, store, name).select(F.lit(name).alias("table_name"), "*")
+        history = batches if history is None else history.unionByName(batches)
+    return history
+
+
+def same_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers registered under several ids, found through shared emails, phones and cards."""
+    return customers.same_person_groups(Tables(spark, data_dir).shoppers)
+
+
+def order_fulfilment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month, how many orders were billed, shipped and delivered."""
+    return customers.order_fulfilment_by_month(_data(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase, the share of customers who ordered again in each later month."""
+    return customers.customer_retention(_data(spark, data_dir).orders)
+
+
+def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's record with the time in which it was current."""
+    return customers.shopper_history(Tables(spark, data_dir).shoppers)

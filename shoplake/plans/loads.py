@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import iso_date
 from shoplake.functions.rules import Rule, rules_for
 from shoplake.operators import insert_only, store as st
+from shoplake.operators.staging import staged
 from shoplake.operators.validate import failed_rules, is_empty_row
 from shoplake.schema import PRODUCTS, PURCHASES, SHOPPERS, Entity
 from shoplake.session import ensure_checkpoint_dir
@@ -110,23 +111,20 @@ def _flagged(df: DataFrame, spec: Entity, rules: Sequence[Rule], key_rule: bool)
 def load_entity(df: DataFrame, spec: Entity, store: str, *,
                 rules: Sequence[Rule] | None = None,
                 on_invalid: str | None = "reject_batch",
-                skip_applied: bool = False,
                 status_by: Sequence[str] = (),
                 table: str | None = None,
-                write: bool = True,
-                replay: bool = False) -> DataFrame:
+                unit: str | None = None) -> DataFrame:
     """Validated insert-only load of ``df`` into ``store``; returns the status.
 
     ``on_invalid``: ``"reject_batch"`` refuses a whole batch holding a failing
     row or a null key; ``"quarantine"`` writes failing rows with their rule
     names to ``<store>/<table>_quarantine`` and loads the others; None loads
-    without rules.  ``replay`` marks a recomputation of the same commit unit
-    (a stream micro-batch run again), whose own rows are then not taken as
-    stored.  ``skip_applied`` leaves out batches the store's log
-    already holds (resuming); otherwise every row is classified against the
-    stored keys, so a rerun reports them as existing.  The status has one row
-    per ``status_by`` group with rows_read, rows_empty, rows_null_key,
-    rows_rejected, rows_quarantined and the class counts of the load.
+    without rules.  Every row is classified against the stored keys, so a rerun
+    reports them as existing, and a load that stopped part-way is finished by
+    running it again.  ``unit`` names the commit; a stream passes the name of
+    its micro-batch, whose own rows are then not taken as stored when it runs
+    again.  The status has one row per ``status_by`` group with rows_read,
+    rows_empty, rows_null_key, rows_rejected, rows_quarantined and the class counts of the load.
     """
     spark = df.sparkSession
     table = table or spec.name
@@ -134,13 +132,7 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
     if on_invalid is None:
         rules = []
     base = _flagged(df, spec, rules, key_rule=on_invalid is not None)
-    if skip_applied:
-        done = st.applied_batches(spark, store, table).select(F.col("batch").alias(BATCH_ID))
-        base = base.join(done, BATCH_ID, "left_anti")
-
-    unit_row = base.agg(F.min(BATCH_ID).alias("b")).first()
-    unit = None if unit_row is None or unit_row["b"] is None else _unit_name(unit_row["b"])
-    base = base.persist()
+    replayed, unit = unit, unit or st.new_unit()
 
     failing = ~F.col("_empty") & (F.size("_reasons") > 0)
     if on_invalid == "reject_batch":
@@ -163,14 +155,12 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
         candidates = base_v.where(~F.col("_empty") & F.col(spec.key).isNotNull())
 
     stored_schema = spec.struct_type()
-    # A replayed stream micro-batch must not see its own earlier attempt as
-    # stored; a rerun of a finished load must see everything logged.
-    stored = st.read_stored(spark, store, table, stored_schema,
-                            exclude_unit=unit if replay else None)
-    plan = insert_only.plan_load(
+    stored = st.read_stored(spark, store, table, stored_schema, exclude_unit=replayed)
+    # One row per key and batch, written once: the status, the rows and the log read it.
+    plan = staged(insert_only.plan_load(
         candidates, spec.key, spec.business_columns, spec.batch_by,
         carry=spec.upload_columns, file_col=file_split(spec),
-        stored_keys=stored.select(spec.key)).persist()
+        stored_keys=stored.select(spec.key)), "load-plan")
 
     counts = base_v.groupBy(*status_by).agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -192,19 +182,23 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
     ensure_checkpoint_dir(spark)
     status = status.checkpoint(eager=True)
 
-    if unit is not None and write:
-        batches = base.select(BATCH_ID).distinct()
-        if on_invalid == "quarantine":
-            q = base.where(failing).select(
-                *spec.column_names, F.col("_reasons").alias("failed_rules"))
-            q_attempt = st.write_rows(q, store, f"{table}_quarantine", unit)
-        attempt = st.write_rows(insert_only.stored_rows(plan).select(spec.column_names),
-                                store, table, unit)
-        if on_invalid == "quarantine":
-            st.log_unit(spark, store, f"{table}_quarantine", unit, batches, q_attempt)
-        st.log_unit(spark, store, table, unit, batches, attempt)
-    plan.unpersist()
-    base.unpersist()
+    # A rerun that inserts nothing leaves the log as it is.
+    inserted = (insert_only.stored_rows(plan).select(batch_id(spec).alias(BATCH_ID))
+                .groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("rows_inserted")))
+    logged = st.applied_batches(spark, store, table).select(
+        F.col("batch").alias(BATCH_ID), F.lit(True).alias("_logged"))
+    batches = staged(
+        base.select(BATCH_ID).distinct().join(inserted, BATCH_ID, "left").join(logged, BATCH_ID, "left")
+        .where(F.col("_logged").isNull() | (F.col("rows_inserted") > 0) | F.lit(replayed is not None))
+        .select(BATCH_ID, F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted")), "load-batches")
+    if batches.isEmpty():
+        return status
+    if on_invalid == "quarantine":
+        failed = base.where(failing).select(*spec.column_names, F.col("_reasons").alias("failed_rules"))
+        quarantine = st.write_rows(failed, store, f"{table}_quarantine", unit)
+        st.log_unit(spark, store, f"{table}_quarantine", unit, batches.select(BATCH_ID), quarantine)
+    st.log_unit(spark, store, table, unit, batches,
+                st.write_rows(insert_only.stored_rows(plan).select(spec.column_names), store, table, unit))
     return status
 
 
@@ -217,11 +211,6 @@ def _with_file(plan: DataFrame, spec: Entity) -> DataFrame:
     return plan.withColumn("upload_file", F.lit(None).cast("string"))
 
 
-def _unit_name(first_batch: str) -> str:
-    import re
-    return "from-" + re.sub(r"[^0-9A-Za-z]", "", first_batch)[-40:]
-
-
 def split_quarantine(df: DataFrame, spec: Entity,
                      rules: Sequence[Rule] | None = None) -> tuple[DataFrame, DataFrame]:
     """Non-empty upload rows split into (loadable, quarantine with ``reasons``).
@@ -252,6 +241,9 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def resume_load(uploads: DataFrame, spec: Entity, store: str) -> DataFrame:
-    """Finish a load that stopped part-way: apply every batch the store's log
-    lacks, overwriting any unlogged partial write; returns the status."""
-    return load_entity(uploads, spec, store, on_invalid=None, skip_applied=True)
+    """Finish a load that stopped part-way; returns the status.
+
+    Keys already stored stay as they are and rows written but never logged are
+    ignored, so this is the load itself, run again.
+    """
+    return load_entity(uploads, spec, store, on_invalid=None)

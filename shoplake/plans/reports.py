@@ -8,7 +8,7 @@ Every limit is a top-k with a full tie-break, so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.plans.context import RetailData
@@ -26,9 +26,8 @@ def top_orders_by_value(data: RetailData, n: int = 10) -> DataFrame:
     """The ``n`` orders of highest quantity x list price, promotions ignored."""
     j = data.orders.select("order_id", "customer_id", "product_id", "quantity").join(
         data.products.select("product_id", "price"), "product_id")
-    agg = j.groupBy("order_id", "customer_id").agg(
-        F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,4)").alias("total_value"))
-    return agg.orderBy(F.desc_nulls_last("total_value"), F.asc("order_id")).limit(n)
+    value = (F.col("quantity") * F.col("price")).cast("decimal(38,4)").alias("total_value")
+    return j.select("order_id", "customer_id", value).orderBy(F.desc_nulls_last("total_value"), F.asc("order_id")).limit(n)
 
 
 def top_customers_by_orders(data: RetailData, n: int = 5) -> DataFrame:
@@ -183,13 +182,3 @@ REPORTS = {
     "product_sales_rank": ("product_sales_rank", product_sales_rank),
     "category_sales": ("category_wise_sales", category_sales),
 }
-
-
-def run(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Run one report by name over a data folder."""
-    fns = {**{k: f for k, (_, f) in REPORTS.items()},
-           "category_units": category_units, "parent_category_units": parent_category_units,
-           "daily_category_units": daily_category_units, "price_distribution": price_distribution,
-           "price_distribution_contiguous": price_distribution_contiguous,
-           "customers_per_city": customers_per_city}
-    return fns[name](RetailData(spark, data_dir))

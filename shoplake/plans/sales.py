@@ -25,10 +25,11 @@ review_count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.stats import t_quantile_975
+from shoplake.operators.staging import staged
 from shoplake.plans.context import RetailData
 
 AMOUNT = "decimal(38,8)"
@@ -43,6 +44,17 @@ def sales_amount(price: Column, quantity: Column, multiplier: Column) -> Column:
     return (price * quantity * F.coalesce(multiplier, F.lit(1).cast("decimal(5,4)"))).cast(AMOUNT)
 
 
+def exact_times(amount: Column, factor: Column, scale: int) -> Column:
+    """``amount x factor`` at scale 8 without rounding, for an ``amount`` of ``scale`` decimals.
+
+    A decimal product of that many digits would lose decimals, so the whole and
+    the fractional part are multiplied separately.
+    """
+    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+    part = (amount % 1).cast(f"decimal({scale + 1},{scale})")
+    return (whole * factor).cast("decimal(37,8)") + (part * factor).cast("decimal(37,8)")
+
+
 def _order_side(data: RetailData) -> DataFrame:
     """Stored orders of stored customers, with product and category attributes."""
     o = data.orders.select("order_id", "customer_id", "quantity", "order_date",
@@ -124,16 +136,10 @@ def wide_facts(data: RetailData) -> DataFrame:
     x = orders.join(addr, "customer_id")
     bill_rows = _one(F.col("bill_rows"))
     n_subs, n_promos, n_revs = _one(F.col("subs")), _one(F.col("promos")), _one(F.col("revs"))
-    # Exact decimal arithmetic: the factors are narrowed so the declared
-    # product stays within 38 digits at scale 8, and an overflow raises.
-    # One wide row's amount (price x quantity x multipliers) gets 11 integer
-    # digits; the fan-out weight gets 18, since one customer may hold a large
-    # share of all reviews and so repeat each order that many times.
-    base = (F.col("price") * F.col("quantity")).cast("decimal(20,4)")
-    mult = F.coalesce(F.col("mult_sum"), F.lit(1)).cast("decimal(8,4)")
-    per_row = (base * mult).cast("decimal(19,8)")
-    weight = (bill_rows * n_subs * n_revs).cast("decimal(18,0)")
-    amount = (per_row * weight).cast(AMOUNT)
+    mult = F.coalesce(F.col("mult_sum"), F.lit(1)).cast("decimal(15,4)")
+    weight = (bill_rows * n_subs * n_revs).cast("decimal(19,0)")
+    per_row = exact_times(F.col("price") * F.col("quantity"), mult, 4)
+    amount = exact_times(per_row, weight, 8).cast(AMOUNT)
     side = (bill_rows * n_subs * n_promos).cast("bigint")
     return x.select(
         "customer_id", "city", "country", "order_date", "category_name", "product_id",
@@ -228,19 +234,13 @@ BAND_BELOW = "3. Below the average"
 def city_sales_bands(f: DataFrame) -> DataFrame:
     """Revenue per (country, city) banded against the mean and sd of city totals.
 
-    City totals (by city alone) are summed from the (country, city) totals,
-    so the facts are aggregated once; the statistics are windows over those
-    aggregated rows, one value per city.
+    City totals (by city alone) are summed from the (country, city) totals.
+    These are staged, so the facts are aggregated once, and the mean and
+    deviation are one row that every group gets.
     """
-    agg = f.groupBy("country", "city").agg(_total().alias("sales_amount"))
-    by_city = Window.partitionBy("city")
-    everything = Window.partitionBy()
-    x = (agg.withColumn("_city_total", F.sum("sales_amount").over(by_city))
-         .withColumn("_first", F.row_number().over(
-             by_city.orderBy(F.asc_nulls_first("country"))) == 1))
-    per_city = F.when(F.col("_first"), F.col("_city_total").cast("double"))
-    x = (x.withColumn("mean", F.avg(per_city).over(everything))
-         .withColumn("sd", F.stddev_samp(per_city).over(everything)))
+    agg = staged(f.groupBy("country", "city").agg(_total().alias("sales_amount")), "city-totals")
+    total = agg.groupBy("city").agg(F.sum("sales_amount").cast("double").alias("total"))
+    x = agg.crossJoin(F.broadcast(total.agg(F.avg("total").alias("mean"), F.stddev_samp("total").alias("sd"))))
     v, m, s = F.col("sales_amount").cast("double"), F.col("mean"), F.col("sd")
     band = (F.when(F.coalesce(v > m, F.lit(False)), F.lit(BAND_OVER))
             .when(F.coalesce(v > m - s, F.lit(False)), F.lit(BAND_SLIGHTLY))
@@ -258,7 +258,7 @@ COLOR_BELOW = "2. Below the average sales by category"
 
 def category_reviews_vs_sales(f: DataFrame) -> DataFrame:
     agg = f.groupBy("category_name").agg(
-        (F.sum("review_sum") / F.sum("review_count")).cast("double").alias("average_review_score"),
+        F.try_divide(F.sum("review_sum"), F.sum("review_count")).cast("double").alias("average_review_score"),
         _total().alias("sales_amount"))
     x = _with_mean(agg, "sales_amount", "_mean")
     v = F.col("sales_amount").cast("double")
@@ -291,8 +291,9 @@ def sales_trend(f: DataFrame) -> DataFrame:
         F.avg("x").alias("xbar"), F.avg("y").alias("ybar"),
         F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"))
-    slope = F.when(F.col("sxx") != 0, F.col("sxy") / F.col("sxx"))
-    fit = (fit.withColumn("slope", slope)
+    slope = F.col("sxy") / F.col("sxx")
+    # Points on one date have no slope: every division by their spread gives null.
+    fit = (fit.withColumn("sxx", F.nullif("sxx", F.lit(0.0))).withColumn("slope", slope)
            .withColumn("intercept", F.col("ybar") - F.col("slope") * F.col("xbar"))
            .withColumn("s", F.when(F.col("n") > 2, F.sqrt(F.greatest(
                (F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2),
@@ -303,7 +304,7 @@ def sales_trend(f: DataFrame) -> DataFrame:
     fitted = F.col("intercept") + F.col("slope") * F.col("x")
     half = F.col("t") * F.col("s") * F.sqrt(
         1.0 / F.col("n") + (F.col("x") - F.col("xbar")) ** 2 / F.col("sxx"))
-    ok_band = (F.col("n") > 2) & (F.col("sxx") != 0)
+    ok_band = (F.col("n") > 2) & F.col("sxx").isNotNull()
     return x.select(
         "order_date", fitted.alias("fit"),
         F.when(ok_band, fitted - half).alias("lower"),
@@ -370,8 +371,3 @@ CHARTS = {
     "sales_trend": sales_trend,
     "monthly_revenue": monthly_revenue,
 }
-
-
-def chart(spark: SparkSession, data_dir: str, name: str, grain: str = "wide") -> DataFrame:
-    """One chart dataset by name, over the wide rows or the order grain."""
-    return CHARTS[name](facts(RetailData(spark, data_dir), grain))

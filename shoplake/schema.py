@@ -8,7 +8,7 @@ loads, key checks) is driven from these specs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ class Entity:
     date_columns: tuple[str, ...] = ()       # dates kept as text in the uploads
     required: tuple[str, ...] = ()           # declared NOT NULL
     foreign_keys: tuple[tuple[str, str, str], ...] = ()   # (column, parent entity, parent column)
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
+
 
     @property
     def column_names(self) -> list[str]:

@@ -29,43 +29,21 @@ def conform(df: DataFrame, spec: Entity) -> DataFrame:
     return df.select(cols)
 
 
-# Inputs smaller than this on disk are left in however few splits they come.
-SPREAD_MIN_BYTES = 1 << 20
+# Session setting that spreads every table scan over the cluster by a shuffle.
+SPREAD_SCANS = "spark.shoplake.spreadScans"
 
 
-def _bytes_under(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(p).getLength()
-
-
-def spread_scan(scan: DataFrame, path: str) -> DataFrame:
-    """Spread a scan that arrives in too few splits over the cluster's cores.
+def read_entity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One entity's uploads, conformed to its declared schema.
 
-    A scan yields one split per file block or row group, so a large table
-    written as one file with one row group arrives as a single partition and
-    every per-row step after it (rule checks, the partial aggregation of the
-    loads) runs in one task.  When the scan has fewer splits than the
-    session's default parallelism and holds at least ``SPREAD_MIN_BYTES``, a
-    rebalance lets adaptive execution cut it into partitions of a useful
-    size.  A large input already split many ways is returned unchanged, with
-    no extra shuffle.  ``scan`` must be a plain file scan: counting the
-    splits of a plan with shuffles would run them.
+    A table written as one file with one row group is read by a single task.
+    Where tables come like that, ``SPREAD_SCANS`` set to ``true`` rebalances them
+    after the scan; it is off by default.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    if _bytes_under(scan.sparkSession, path) < SPREAD_MIN_BYTES:
-        return scan
-    return scan.hint("rebalance")
-
-
-def read_entity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One entity's uploads, conformed to its declared schema."""
-    spec = entity(name)
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return conform(spread_scan(spark.read.parquet(path), path), spec)
+    scan = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spark.conf.get(SPREAD_SCANS, "false") == "true":
+        scan = scan.hint("rebalance")
+    return conform(scan, entity(name))
 
 
 class Tables:

@@ -42,10 +42,17 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_uploads(spark: SparkSession, folder: str, spec: Entity,
-                     max_columns: int | None = None, glob: str = "*.csv") -> DataFrame:
+def _widest_line(spark: SparkSession, folder: str, glob: str) -> int:
+    """Most fields in any line, quoted text aside: no header has more."""
+    lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(folder)
+    bare = F.regexp_replace("value", '"[^"]*"', "")
+    commas = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit("")))
+    return (lines.agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def read_csv_uploads(spark: SparkSession, folder: str, spec: Entity, glob: str = "*.csv") -> DataFrame:
     """Every CSV file in ``folder`` merged by column name into ``spec``'s schema."""
-    width = max_columns or len(spec.columns) + 4
+    width = _widest_line(spark, folder, glob)
     raw_schema = ", ".join(f"c{i} string" for i in range(width))
     reader = spark.read.options(**CSV_OPTIONS).option("header", "false").option(
         "pathGlobFilter", glob).option("recursiveFileLookup", "true")
@@ -79,14 +86,9 @@ def _cast_text(text: DataFrame, spec: Entity) -> DataFrame:
         if typ == "string":
             cols.append(c.alias(name))
         elif typ in ("bigint", "int"):
-            # Integers pass through a decimal so "7.0" types as 7 while "x" is null.
-            cols.append(c.try_cast("decimal(38,10)").try_cast(typ).alias(name))
+            # Integers pass through a decimal so "7.0" types as 7 while "7.9" and "x" are null.
+            number = c.try_cast("decimal(38,10)")
+            cols.append(F.when(number % 1 == 0, number.try_cast(typ)).alias(name))
         else:
             cols.append(c.try_cast(typ).alias(name))
     return text.select(*cols, "source_file")
-
-
-def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write ``df`` as header CSV in the upload dialect (values kept as text)."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(folder)

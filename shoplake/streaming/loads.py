@@ -4,20 +4,21 @@
 or more per upload batch) and applies each micro-batch with the same
 insert-only load as the batch jobs (``plans.loads.load_entity``): a key is
 stored once, from the first batch that brings it without conflict, and
-never changed.  Each micro-batch writes its stored rows, its per-file status
-and (for validated loads) its quarantine as one commit unit of the store,
-named after the first upload batch it holds.  Spark replays a micro-batch
-with the same files after a failure, the unit is recomputed identically and
-overwritten, so no batch is applied twice and none is lost; the streaming
-checkpoint records which files were consumed.
-
-``start_daily_units_stream`` follows the stored order table as a stream and
-keeps running units per (order date, category) with an event-time
-watermark, so state for dates older than the allowed lateness is dropped.
+never changed.  Each micro-batch is one commit unit of the store, named after
+the stream's checkpoint and the micro-batch's number.  After a failure Spark
+runs a micro-batch again with the same files, which replaces its own unit and
+no other, however the files of an upload batch are spread over micro-batches.
+
+With ``count_units`` each commit of orders also sums the units it added per
+order date and product, leaving out late orders, and counts those per upload
+file.  The running totals are sums over these small tables, so nothing is kept
+in memory between micro-batches and no order is lost to a watermark.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,19 +31,22 @@ from shoplake.schema import Entity
 
 def start_load_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                       spec: Entity, on_invalid: str | None = None,
-                      files_per_trigger: int = 64, available_now: bool = True) -> StreamingQuery:
+                      files_per_trigger: int = 64, available_now: bool = True,
+                      count_units: bool = False) -> StreamingQuery:
     """Start the continuous insert-only load of ``spec``'s uploads from ``landing``."""
     uploads = (spark.readStream.schema(spec.struct_type())
                .option("maxFilesPerTrigger", files_per_trigger)
                .option("recursiveFileLookup", "true")
                .parquet(landing))
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        unit = f"stream-{stream}-{batch_id}"
         status = load_entity(batch, spec, store, on_invalid=on_invalid,
-                             status_by=("upload_file",), write=True, replay=True)
-        unit = _unit_of(batch, spec)
-        if unit is not None:
-            st.write_unit(status, store, f"{spec.name}_status", unit, [str(batch_id)])
+                             status_by=("upload_file",), unit=unit)
+        st.write_unit(status, store, f"{spec.name}_status", unit, [str(batch_id)])
+        if count_units:
+            commit_order_units(spark, store, spec, unit)
 
     writer = (uploads.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -51,78 +55,54 @@ def start_load_stream(spark: SparkSession, landing: str, store: str, checkpoint:
     return writer.start()
 
 
-def _unit_of(batch: DataFrame, spec: Entity) -> str | None:
-    from shoplake.plans.loads import BATCH_ID, _unit_name, batch_id
-    row = batch.agg(F.min(batch_id(spec)).alias(BATCH_ID)).first()
-    return None if row is None or row[0] is None else _unit_name(row[0])
-
-
 def stream_status(spark: SparkSession, store: str, spec: Entity) -> DataFrame:
     """Per-file status rows of every applied micro-batch."""
-    return st.read_stored(spark, store, f"{spec.name}_status").drop(st.UNIT)
-
-
-def start_daily_units_stream(spark: SparkSession, store: str, products: DataFrame,
-                             categories: DataFrame, checkpoint: str, out: str,
-                             orders_spec: Entity, lateness_days: int = 30,
-                             files_per_trigger: int = 64,
-                             available_now: bool = True) -> StreamingQuery:
-    """Running units per (order date, category) over the stored order stream.
-
-    An order is late, and left out, when it was uploaded more than
-    ``lateness_days`` days after its order date; orders without a date are
-    left out too.  The watermark runs on the earlier of order date and
-    upload date, ``lateness_days`` behind, so every order that is not late
-    is still accepted while state for older dates is evicted.  Late orders
-    are counted per upload file in ``<out>/late_orders``; the running totals
-    are written, per micro-batch, to ``<out>/units``.
+    counts = st.read_stored(spark, store, f"{spec.name}_status").drop(st.UNIT)
+    return counts.groupBy("upload_file").agg(*[
+        F.sum(c).alias(c) for c in counts.columns if c != "upload_file"])
+
+
+LATENESS_DAYS = 30
+
+
+def commit_order_units(spark: SparkSession, store: str, spec: Entity, unit: str,
+                       lateness_days: int = LATENESS_DAYS) -> None:
+    """Sum the orders that commit unit ``unit`` stored.
+
+    An order is late when it was uploaded more than ``lateness_days`` days after
+    its order date. Orders without a date are neither late nor counted.
     """
-    orders = (spark.readStream.schema(orders_spec.struct_type())
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(st.table_path(store, orders_spec.name)))
-    typed = orders.select(
-        "order_id", "quantity", iso_date("order_date").alias("order_date"),
-        "product_id", "upload_file", "uploaded_at")
-    lag = F.datediff(F.to_date("uploaded_at"), F.col("order_date"))
-    typed = typed.withColumn("late", F.col("order_date").isNotNull() & (lag > lateness_days))
-    on_time = (typed.where(F.col("order_date").isNotNull() & ~F.col("late"))
-               .withColumn("event_time", F.least(F.col("order_date"), F.to_date("uploaded_at"))
-                           .cast("timestamp"))
-               .withWatermark("event_time", f"{lateness_days} days")
-               .dropDuplicatesWithinWatermark(["order_id"]))
-    joined = (on_time.join(products.select("product_id", "category_id"), "product_id")
-              .join(categories.select("category_id", "category_name"), "category_id"))
-    units = joined.groupBy("event_time", "order_date", "category_id", "category_name").agg(
-        F.sum("quantity").alias("units_sold"))
-
-    # Each micro-batch is one commit unit of ``out``: a replayed batch is
-    # written as a new attempt and readers take the latest logged one.
-    def write_units(batch: DataFrame, batch_id: int) -> None:
-        st.write_unit(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")),
-                      out, "units", f"b{batch_id}", [str(batch_id)])
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        late = (batch.where(F.col("late")).dropDuplicates(["order_id"])
-                .groupBy("upload_file").agg(F.count(F.lit(1)).alias("late_orders")))
-        st.write_unit(late.withColumn("micro_batch", F.lit(batch_id).cast("bigint")),
-                      out, "late_orders", f"b{batch_id}", [str(batch_id)])
-
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-
-    late_q = trig(typed.writeStream.foreachBatch(write_late)
-                  .option("checkpointLocation", f"{checkpoint}/late")).start()
-    units_q = trig(units.writeStream.outputMode("update").foreachBatch(write_units)
-                   .option("checkpointLocation", f"{checkpoint}/units")).start()
-    late_q.awaitTermination() if available_now else None
-    return units_q
-
-
-def daily_units_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final running units: the latest update of each group, summed per
-    (order date, category) across event-time groups."""
-    u = st.read_stored(spark, out, "units").drop(st.UNIT)
-    latest = (u.groupBy("event_time", "order_date", "category_id", "category_name")
-              .agg(F.max_by("units_sold", "micro_batch").alias("units_sold")))
-    return (latest.groupBy("order_date", "category_id", "category_name")
-            .agg(F.sum("units_sold").cast("bigint").alias("units_sold")))
+    orders = (st.read_stored(spark, store, spec.name, spec.struct_type()).where(F.col(st.UNIT) == unit)
+              .select("quantity", iso_date("order_date").alias("order_date"), "product_id", "upload_file",
+                      F.to_date("uploaded_at").alias("uploaded_on"))
+              .where("order_date is not null"))
+    late = F.datediff("uploaded_on", "order_date") > lateness_days
+    sums = orders.groupBy("order_date", "product_id", F.when(late, F.col("upload_file")).alias("late_file"),
+                          late.alias("late")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("bigint").alias("units"))
+    st.write_unit(sums, store, f"{spec.name}_units", unit, [unit])
+
+
+def _counted(spark: SparkSession, store: str, spec: Entity, products: DataFrame,
+             categories: DataFrame) -> DataFrame:
+    """Committed sums of orders whose product and category are known."""
+    return (st.read_stored(spark, store, f"{spec.name}_units").drop(st.UNIT)
+            .join(products.select("product_id", "category_id"), "product_id")
+            .join(categories.select("category_id", "category_name"), "category_id"))
+
+
+def daily_units_result(spark: SparkSession, store: str, spec: Entity, products: DataFrame,
+                       categories: DataFrame) -> DataFrame:
+    """Units so far per order date and category, late orders left out."""
+    return (_counted(spark, store, spec, products, categories).where("not late")
+            .groupBy("order_date", "category_id", "category_name")
+            .agg(F.sum("units").cast("bigint").alias("units_sold")))
+
+
+def late_orders_by_file(spark: SparkSession, store: str, spec: Entity, products: DataFrame,
+                        categories: DataFrame) -> DataFrame:
+    """Per upload file, the orders so far that ``daily_units_result`` leaves out as late."""
+    return (_counted(spark, store, spec, products, categories).where("late")
+            .groupBy(F.col("late_file").alias("upload_file"))
+            .agg(F.sum("orders").cast("bigint").alias("late_orders"),
+                 F.sum("units").cast("bigint").alias("late_units")))

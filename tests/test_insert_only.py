@@ -85,7 +85,7 @@ def test_status_counts_match_simulation(spark, tmp_path):
         want.setdefault(r[5], {}).setdefault(cls, 0)
         want[r[5]][cls] += 1
     got = loads.load_entity(df, PURCHASES, str(tmp_path / "store"), on_invalid=None,
-                            status_by=("upload_file",), write=False).collect()
+                            status_by=("upload_file",)).collect()
     for r in got:
         w = want[r["upload_file"]]
         assert r["rows_empty"] == w.get("empty", 0)
@@ -97,6 +97,23 @@ def test_status_counts_match_simulation(spark, tmp_path):
         assert r["rows_read"] == sum(w.values())
 
 
+def stored(spark, store):
+    from shoplake.operators import store as st
+    rows = st.read_stored(spark, store, "purchases", PURCHASES.struct_type()).drop(st.UNIT)
+    return {r[0]: tuple(r) for r in rows.collect()}
+
+
+def test_a_batch_split_over_two_units_is_kept_whole(spark, tmp_path):
+    rows = [r for r in make_rows(seed=4) if r[0] is not None]
+    store, half = str(tmp_path / "store"), len({r[0] for r in rows}) // 2
+    first = set(sorted({r[0] for r in rows})[:half])
+    for number, part in enumerate(([r for r in rows if r[0] in first], [r for r in rows if r[0] not in first])):
+        frame = spark.createDataFrame(part, PURCHASES.struct_type())
+        for _ in range(2):  # the second run replays the micro-batch
+            loads.load_entity(frame, PURCHASES, store, on_invalid=None, unit=f"stream-x-{number}")
+    assert stored(spark, store) == simulate(rows)[0]
+
+
 def test_rerun_inserts_nothing(spark, tmp_path):
     rows = make_rows(seed=3)
     df = spark.createDataFrame(rows, PURCHASES.struct_type())
@@ -109,8 +126,14 @@ def test_rerun_inserts_nothing(spark, tmp_path):
     classified = ("rows_inserted", "rows_repeated", "rows_existing", "rows_conflicting")
     assert sum(again[c] for c in classified) == sum(first[c] for c in classified)
     assert again["rows_read"] == first["rows_read"]
-    resumed = loads.load_entity(df, PURCHASES, store, on_invalid=None, skip_applied=True).collect()[0]
-    assert resumed["rows_read"] == 0
+    want, _ = simulate(rows)
+    assert stored(spark, store) == want
+    # A third load brings one new key, under a batch name that is already logged.
+    late = (999_999, 1, "2024-01-01", 5, "P1", "f-late", rows[0][6])
+    third = loads.load_entity(spark.createDataFrame([late], PURCHASES.struct_type()), PURCHASES, store,
+                              on_invalid=None).collect()[0]
+    assert third["rows_inserted"] == 1
+    assert stored(spark, store) == want | {late[0]: late}
 
 
 def test_gate_rejects_whole_batch_and_quarantine_keeps_valid(spark, tmp_path):
@@ -134,13 +157,11 @@ def test_resume_overwrites_unlogged_partial_write(spark, tmp_path):
     want, _ = simulate(rows)
     store = str(tmp_path / "store")
     cut = dt.datetime(2023, 1, 5)
-    loads.load_entity(df.where(df.uploaded_at < cut), PURCHASES, store, on_invalid=None,
-                      skip_applied=True)
+    loads.load_entity(df.where(df.uploaded_at < cut), PURCHASES, store, on_invalid=None)
     # A stopped run: half of the next batch's rows written, nothing logged.
     nxt = min(r[6] for r in rows if r[6] >= cut)
     partial = [v for k, v in want.items() if v[6] == nxt][::2]
-    unit = loads._unit_name(nxt.strftime("%Y-%m-%d %H:%M:%S.%f"))
-    st.write_rows(spark.createDataFrame(partial, PURCHASES.struct_type()), store, "purchases", unit)
+    st.write_rows(spark.createDataFrame(partial, PURCHASES.struct_type()), store, "purchases", st.new_unit())
     loads.resume_load(df, PURCHASES, store)
     got = st.read_stored(spark, store, "purchases", PURCHASES.struct_type()).drop(st.UNIT)
     assert {r[0]: tuple(r) for r in got.collect()} == want

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.functions.stats import T975_SMALL_DF, student_t_quantile, t_quantile_975
 from shoplake.plans import reports, sales
@@ -118,3 +119,19 @@ def test_t_quantile_table_and_series(spark):
     got = [r[0] for r in df.select(t_quantile_975(df.v)).collect()]
     for v, g in zip((1, 5, 29, 30, 45, 120, 1000), got):
         assert abs(g - student_t_quantile(0.975, v)) < 5e-8
+
+
+def test_exact_times_keeps_every_decimal(spark):
+    cases = [(Decimal("1000000000.1234") * 881, Decimal("0.9001"), Decimal(7)), (Decimal("-12.3456"), Decimal("1.5"), Decimal(10 ** 12))]
+    df = spark.createDataFrame(cases, "amount decimal(25,4), factor decimal(15,4), weight decimal(19,0)")
+    got = [r[0] for r in df.select(sales.exact_times(sales.exact_times(F.col("amount"), F.col("factor"), 4), F.col("weight"), 8)).collect()]
+    assert got == [a * f * w for a, f, w in cases]
+
+
+def test_trend_on_one_date_and_category_without_reviews_are_null(spark):
+    day = dt.date(2024, 1, 1)
+    facts = spark.createDataFrame([(day, c, float(n), 0, None) for n, c in enumerate("abc")],
+                                  "order_date date, category_name string, sales_amount double, review_count long, review_sum double")
+    trend = sales.sales_trend(facts).collect()
+    assert len(trend) == 1 and trend[0]["slope"] is None and trend[0]["lower"] is None
+    assert [r["average_review_score"] for r in sales.category_reviews_vs_sales(facts).collect()] == [None] * 3

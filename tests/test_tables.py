@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import os
-
 from shoplake.plans import loads
 from shoplake.schema import PURCHASES
 from shoplake.sources import tables
 from tests.frames import rows_of_spark
 
 
-def test_under_split_scan_is_spread_with_the_same_rows(spark, sf001, monkeypatch, capsys):
-    path = os.path.join(sf001, "purchases.parquet")
-    scan = spark.read.parquet(path)
-    assert scan.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert tables.spread_scan(scan, path) is scan      # below the size floor
-
+def test_scans_are_spread_only_on_request(spark, sf001, capsys):
     plain = loads.first_seen_orders(tables.read_entity(spark, sf001, "purchases"))
-    monkeypatch.setattr(tables, "SPREAD_MIN_BYTES", 0)
-    spread = tables.read_entity(spark, sf001, "purchases")
+    spark.conf.set(tables.SPREAD_SCANS, "true")
+    try:
+        spread = tables.read_entity(spark, sf001, "purchases")
+    finally:
+        spark.conf.unset(tables.SPREAD_SCANS)
     capsys.readouterr()
+    plain.explain(extended=True)
+    assert "Rebalance" not in capsys.readouterr().out
     spread.explain(extended=True)
     assert "Rebalance" in capsys.readouterr().out
-    assert sorted(rows_of_spark(loads.first_seen_orders(spread))) == \
-        sorted(rows_of_spark(plain))
+    assert sorted(rows_of_spark(loads.first_seen_orders(spread))) == sorted(rows_of_spark(plain))
 
 
 def test_missing_column_reads_as_typed_null(spark):
