@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.expressions import bind
@@ -58,28 +58,30 @@ def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES,
     A language without labelled text gets the even spread as well.
     """
     counts = np.full((BUCKETS, len(languages)), 0.05)
-    texts = labelled.where(F.length("text") > 0).select(
+    texts = labelled.where((F.length("text") > 0) & F.col("language").isin(*languages)).select(
         "text", "language", F.xxhash64("text").alias("draw"))
-    for column, language in enumerate(languages):
-        own = texts.where(F.col("language") == language)
-        # The hash threshold is found on eight-byte draws; only the texts below it are read out.
-        last = own.select("draw").distinct().orderBy("draw").limit(per_language).agg(F.max("draw")).first()[0]
-        if last is None:
-            continue
-
-        def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(BUCKETS)
-            for batch in batches:
-                for text in batch["text"]:
-                    for grams in _trigrams(text):
-                        total += np.bincount(grams, minlength=BUCKETS)
-            seen = np.flatnonzero(total)
-            yield pd.DataFrame({"bucket": seen, "n": total[seen]})
-
-        sample = own.where(F.col("draw") <= last).dropDuplicates(["draw"]).select("text")
-        for bucket, n in (sample.mapInPandas(tally, "bucket long, n double")
-                          .groupBy("bucket").agg(F.sum("n")).collect()):
-            counts[bucket, column] += n
+    # The hash limit of each language is found on eight-byte draws; only texts below it are read out.
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    limits = dict(texts.select("language", "draw").distinct().withColumn("place", place)
+                  .where(F.col("place") <= per_language).groupBy("language").agg(F.max("draw")).collect())
+    drawn = F.lit(False)
+    for language, limit in limits.items():
+        drawn = drawn | ((F.col("language") == language) & (F.col("draw") <= limit))
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {name: np.zeros(BUCKETS) for name in languages}
+        for batch in batches:
+            for language, text in zip(batch["language"], batch["text"]):
+                for grams in _trigrams(text):
+                    total[language] += np.bincount(grams, minlength=BUCKETS)
+        for column, name in enumerate(languages):
+            seen = np.flatnonzero(total[name])
+            yield pd.DataFrame({"column": column, "bucket": seen, "n": total[name][seen]})
+
+    # The sample is small, so two tasks count it however many hold a part of it.
+    sample = texts.where(drawn).dropDuplicates(["language", "draw"]).select("language", "text").repartition(2)
+    for column, bucket, n in sample.mapInPandas(tally, "column long, bucket long, n double").collect():
+        counts[bucket, column] += n
     table = np.log(counts / counts.sum(axis=0))
     return np.column_stack([table, np.full(BUCKETS, -np.log(BUCKETS))]).astype(np.float32)
 
