@@ -22,9 +22,13 @@ from shoplake.operators.staging import staged
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text and those whose text is in no known language."""
     table = fit_trigrams(docs.select("text", F.col("lang").alias("language")))
-    found = identify_languages(docs.where(F.length(F.trim("text")) > 0), table, F.col("text"), F.col("lang"),
-                               F.lit(None).cast("string"), F.col("source"))
-    return found.where(F.col("language").isin(*LANGUAGES)).select("doc.*")
+    # The verdict follows from these columns, so their hashes name the documents to drop.
+    evidence = [F.xxhash64("text", "lang", "source").alias("h1"), F.hash("source", "lang", "text").alias("h2")]
+    found = identify_languages(docs, table, F.col("text"), F.col("lang"), F.lit(None).cast("string"),
+                               F.col("source"), keep=F.struct(*evidence))
+    rejected = staged(found.where(~F.col("language").isin(*LANGUAGES)).select("doc.*").distinct(), "rejected-languages")
+    rows = docs.where(F.length(F.trim("text")) > 0).select(F.struct("*").alias("doc"), *evidence)
+    return rows.join(rejected, ["h1", "h2"], "left_anti").select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

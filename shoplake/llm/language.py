@@ -118,13 +118,13 @@ def _smoothed(counts: Column, total: Column, prior: Column) -> Column:
 
 
 def identify_languages(docs: DataFrame, table: np.ndarray, text: Column, declared: Column,
-                       suffix: Column, host: Column,
+                       suffix: Column, host: Column, keep: Column | None = None,
                        languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
     """The language of every row of ``docs`` and its probability.
 
     ``text``, ``declared``, ``suffix`` and ``host`` are expressions over
-    ``docs``; each may be null, which is no evidence. Returns the input row as
-    struct ``doc``, ``language`` (``und`` if no language fits) and
+    ``docs``; each may be null, which is no evidence. Returns the input row, or
+    what ``keep`` makes of it, as ``doc``, ``language`` (``und`` if no language fits) and
     ``confidence``. A row without text gets the language its other evidence
     favours, with the confidence this evidence earns. Repeated rows get equal
     results; an empty table gives an empty result. A declared tag counts by its
@@ -136,7 +136,7 @@ def identify_languages(docs: DataFrame, table: np.ndarray, text: Column, declare
     said = F.when(tag.isin(*languages), F.array(
         *[F.when(tag == name, float(np.log(DECLARED_RIGHT))).otherwise(float(np.log(miss))) for name in names])
     ).otherwise(F.array(*[F.lit(0.0)] * len(names)))
-    evidence = docs.select(F.struct("*").alias("doc"), _text_evidence(text, table, docs.sparkSession).alias("read"),
+    evidence = docs.select((F.struct("*") if keep is None else keep).alias("doc"), _text_evidence(text, table, docs.sparkSession).alias("read"),
                            said.alias("said"), F.coalesce(suffix, F.lit("")).alias("suffix"),
                            F.coalesce(host, F.lit("")).alias("host"))
     evidence = evidence.select("doc", "suffix", "host",

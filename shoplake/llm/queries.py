@@ -53,7 +53,8 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([A-Za-z-]+)""", 1).alias("declared"),
         F.regexp_extract(host, r"([^.:]+)(?::\d+)?$", 1).alias("suffix"), host.alias("host")))
     table = fit_trigrams(docs.select("text", F.col("lang").alias("language")))
-    found = identify_languages(texts, table, F.col("text"), F.col("declared"), F.col("suffix"), F.col("host"))
+    found = identify_languages(texts, table, F.col("text"), F.col("declared"), F.col("suffix"), F.col("host"),
+                               keep=F.struct("doc_id", "page_id"))
     return found.select("doc.doc_id", "doc.page_id", "language", "confidence")
 
 
