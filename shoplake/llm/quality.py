@@ -85,7 +85,8 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
         return F.when(x > 0, x * F.log2(x / mean)).otherwise(F.when(x == 0, 0.0))
 
     terms = F.zip_with(p, q, lambda a, b: (part(a, (a + b) / 2) + part(b, (a + b) / 2)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, v: a + v), F.lit(0.0)))
+    total = F.aggregate(terms, F.lit(0.0), lambda a, v: a + v)
+    return F.sqrt(F.when(total < 0, 0.0).otherwise(total))  # rounding may leave it just below 0
 
 
 def describe_texts(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:

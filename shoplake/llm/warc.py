@@ -139,8 +139,11 @@ def parse_record(record: bytes) -> tuple:
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"content length is {length}, the record has {len(rest) - 4}")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(_headers(http).get("content-length", len(payload))) if http.startswith(b"HTTP/") else len(payload)
+    payload = rest[:length]
+    size = length
+    if payload.startswith(b"HTTP/"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = int(_headers(http).get("content-length", len(payload)))
     kind, digest = fields["warc-type"], fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if kind == "response":
         if size != len(payload):
