@@ -36,8 +36,13 @@ RECORDS = ("record_id string, record_type string, target_uri string, payload_dig
 
 def train_dictionary(pages: DataFrame, payload: str = "html") -> bytes:
     """A dictionary from a bounded sample of pages, the same on every run; empty if they are too few."""
-    sample = (pages.select(F.substring(payload, 1, SAMPLE_CHARS).alias("text")).where("length(text) > 0")
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PAGES).collect())
+    texts = pages.select(F.substring(payload, 1, SAMPLE_CHARS).alias("text")).where("length(text) > 0")
+    texts = texts.withColumn("draw", F.xxhash64("text"))
+    # Eight-byte draws decide which texts are sent, so no task sends more than its share.
+    last = texts.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES).agg(F.max("draw")).first()[0]
+    if last is None:
+        return b""
+    sample = texts.where(F.col("draw") <= last).dropDuplicates(["draw"]).orderBy("draw").select("text").collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [row[0].encode() for row in sample]).as_bytes()
     except zstandard.ZstdError:
