@@ -91,7 +91,7 @@ def upload_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order upload file: every row's class in an unvalidated load."""
     status = loads.load_entity(Tables(spark, data_dir).purchases, PURCHASES,
                                new_run_dir(spark, "upload_file_status"),
-                               on_invalid=None, status_by=("upload_file",), write=False)
+                               on_invalid=None, status_by=("upload_file",))
     return status.select("upload_file", "rows_read", "rows_empty", "rows_null_key",
                          "rows_existing", "rows_conflicting", "rows_repeated", "rows_inserted")
 
