@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import store as st
-from shoplake.plans import audits, customers, loads, quality, refresh, reports, sales
+from shoplake.plans import audits, customers, loads, nightly, quality, refresh, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.schema import ENTITIES, PRODUCTS, PURCHASES, SHOPPERS
 from shoplake.session import new_run_dir
@@ -102,6 +102,30 @@ def load_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.load_all_entities(Tables(spark, data_dir), store)
 
 
+def _csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/csv_uploads.parquet")
+
+
+def ingest_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every entity's CSV files into a table of its own and profile each column."""
+    files = _csv_uploads(spark, data_dir)
+    return nightly.column_profile(files, nightly.ingest(files, new_run_dir(spark, "csv_tables")))
+
+
+def nightly_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an upload root of CSV files into one store; what each night brought per table."""
+    run = new_run_dir(spark, "nightly_csv_load")
+    return nightly.load(nightly.ingest(_csv_uploads(spark, data_dir), f"{run}/typed"), f"{run}/store")
+
+
+def nightly_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products by units sold in the store after each night's load, and how each moved."""
+    run, files = new_run_dir(spark, "nightly_sales_ranking"), _csv_uploads(spark, data_dir)
+    sold = files.where(F.col("file_path").rlike("^(purchases|products)/"))
+    nightly.load(nightly.ingest(sold, f"{run}/typed"), f"{run}/store")
+    return nightly.ranked_sales(files, f"{run}/store", f"{run}/reports")
+
+
 # --- reports -----------------------------------------------------------------
 
 def top_orders_by_value(spark, data_dir):

@@ -203,11 +203,11 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
 
 
 def _with_file(plan: DataFrame, spec: Entity) -> DataFrame:
-    """The plan with an ``upload_file`` column to count by."""
+    """The plan with the upload file, or else the batch column, to count by."""
     if file_split(spec):
         return plan
-    if spec.batch_by == "upload_file":
-        return plan.withColumn("upload_file", F.col(insert_only.BATCH))
+    if spec.batch_by:
+        return plan.withColumn(spec.batch_by, F.col(insert_only.BATCH))
     return plan.withColumn("upload_file", F.lit(None).cast("string"))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import StructType
 
 # Columns that describe an upload rather than the business record.
-UPLOAD_COLUMNS = ("upload_file", "uploaded_at")
+UPLOAD_COLUMNS = ("upload_file", "uploaded_at", "night")
 
 
 @dataclass(frozen=True)
