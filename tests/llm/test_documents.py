@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm.language import fit_trigrams, identify_languages
-from shoplake.llm.mixing import mix_sources, mixing_rates, repeated
+from shoplake.llm.mixing import copies, mix_sources, mixing_rates, nearest_seeds, repeated
 from shoplake.llm.packing import pack_documents, piece_lengths
 from shoplake.llm.quality import COMMON_WORDS, jensen_shannon_distance, judge_quality
 from shoplake.llm.simhash import fingerprint, near_duplicates
@@ -78,6 +78,19 @@ def test_targets_stop_at_three_times_the_source(spark):
     assert got == {"a": 30.0, "b": pytest.approx(960.0), "c": 30.0, None: 0.0}
 
 
+def test_seed_takes_nearest_to_the_target(spark):
+    rng = random.Random(2)
+    sized = spark.createDataFrame([("a" if i % 2 else None, i, int(rng.paretovariate(1) * 50)) for i in range(80)],
+                                  "source string, key long, size long")
+    rates = sized.groupBy("source").agg(F.sum("size").alias("n")).select(
+        "source", (F.col("n") * 0.4).alias("target"), F.lit(0.4).alias("rate"))
+    for r in nearest_seeds(sized, rates, 20).collect():
+        own = sized.where(F.col("source").eqNullSafe(r["source"]))
+        taken = own.agg(*[F.sum(copies(F.lit(0.4), F.col("key"), F.lit(s)) * F.col("size")) for s in range(1, 21)]).first()
+        misses = [abs(t - r["target"]) for t in taken]
+        assert misses[r["seed"] - 1] == min(misses)
+
+
 def test_packing_places_every_token_once(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
