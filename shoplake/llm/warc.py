@@ -70,14 +70,15 @@ def write_archives(pages: DataFrame, folder: str, record_id: Column, url: str =
 
     Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the
     one with the largest ``order`` is stored and the others refer to it. A null
-    payload is empty. ``record_id`` is a URI, unique per row. Control characters and blanks
+    payload is empty. ``record_id`` is a URI, unique per row; a row where it is null
+    is named by its payload's digest. Control characters and blanks
     in URLs are percent-encoded; a null URL is left out. An archive holds what
     one task reads, so its size follows the size of the input splits.
     """
     spark = pages.sparkSession
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
-    rows = pages.select(record_id.alias("record_id"), F.col(order).alias("order"),
+    rows = pages.select(F.coalesce(record_id, F.concat(F.lit("urn:sha1:"), F.sha1(body))).alias("record_id"), F.col(order).alias("order"),
                         F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("target_uri"),
                         body.alias("payload"), F.sha1(body).alias("digest"))
     large = rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)

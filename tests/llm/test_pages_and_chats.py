@@ -44,6 +44,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert r["payload"] == (None if r["refers_to"] else payload)
 
 
+def test_pages_without_an_id_are_archived_too(spark, tmp_path):
+    pages = spark.createDataFrame([(None, None, None, "x"), (None, "u", "a", None), (1, None, "a", "y")],
+                                  "page_id long, url string, html string, payload string")
+    write_archives(pages, str(tmp_path / "a"), F.concat(F.lit("urn:p:"), F.col("page_id").cast("string")))
+    got = sorted((r["record_id"], r["payload"], r["error"]) for r in read_archives(spark, str(tmp_path / "a")).collect())
+    names = ["urn:sha1:" + hashlib.sha1(x).hexdigest() for x in (b"a", b"")]
+    assert got == sorted([("urn:p:1", b"a", None), (names[0], b"a", None), (names[1], b"", None)])
+
+
 def test_damaged_archives_are_reported():
     # Records damaged on purpose.
     head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: d\r\nContent-Length: 2\r\n\r\n"
