@@ -180,12 +180,12 @@ def export_reports(spark: SparkSession, data_dir: str,
                    run_time: dt.datetime | None = None) -> DataFrame:
     """Write the six reports as stamped CSV files; one row per report."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return refresh.export_reports(_data(spark, data_dir), new_run_dir(spark, "reports"), run_time)
+    return refresh.export_reports(_data(spark, data_dir).pin(), new_run_dir(spark, "reports"), run_time)
 
 
 def refresh_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every chart dataset to its own folder; one row per dataset."""
-    return refresh.refresh_chart_data(_data(spark, data_dir), new_run_dir(spark, "charts"))
+    return refresh.refresh_chart_data(_data(spark, data_dir).pin(), new_run_dir(spark, "charts"))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

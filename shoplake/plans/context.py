@@ -4,8 +4,8 @@ Reports read the tables an insert-only load stores, not the raw uploads:
 customers, orders and products as first seen, reviews with exact repeats
 once, and the small reference tables as given.  ``RetailData`` builds these
 lazily from a data folder (or from DataFrames), so each query plans only the
-tables it touches.  ``pin`` materialises the loaded tables once, through a
-reliable checkpoint, when many outputs are computed from them in one job.
+tables it touches.  ``pin`` writes the loaded tables once to the shared
+folder, when many outputs are computed from them in one job.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.operators.staging import staged
 from shoplake.plans import loads
-from shoplake.session import ensure_checkpoint_dir
 from shoplake.sources.tables import Tables
 
 
@@ -64,13 +64,8 @@ class RetailData:
         return self.raw[name]
 
     def pin(self) -> RetailData:
-        """Materialise the loaded tables once (reliable checkpoint, lineage cut)."""
-        ensure_checkpoint_dir(self.spark)
+        """The same data with its derived tables built once, for jobs that compute many outputs."""
         pinned = RetailData(self.spark, tables=self.raw, loaded=self.loaded)
-        pinned._pinned = {
-            "orders": self.orders.checkpoint(eager=True),
-            "products": self.products.checkpoint(eager=True),
-            "customers": self.customers.checkpoint(eager=True),
-            "reviews": self.reviews.checkpoint(eager=True),
-        }
+        derived = ("reviews",) if self.loaded else ("orders", "products", "customers", "reviews")
+        pinned._pinned = {name: staged(getattr(self, name), name) for name in derived}
         return pinned

@@ -9,11 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.staging import staged
 from shoplake.plans import quality, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.plans.loads import load_entity
 from shoplake.schema import ENTITIES
-from shoplake.session import ensure_checkpoint_dir
 from shoplake.sources.tables import Tables
 from shoplake.sources.uploads import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
@@ -92,12 +92,11 @@ def chart_datasets(data: RetailData, facts: DataFrame) -> dict[str, DataFrame]:
 def refresh_chart_data(data: RetailData, out_dir: str, grain: str = "wide") -> DataFrame:
     """Write every chart dataset to ``<out_dir>/<dataset>``; one row per dataset.
 
-    The sales facts are built once and checkpointed, then every sales chart
-    reads them.
+    The sales facts are written once, then every sales chart reads the columns
+    it needs of them.
     """
     spark = data.spark
-    ensure_checkpoint_dir(spark)
-    facts = sales.facts(data, grain).checkpoint(eager=True)
+    facts = staged(sales.facts(data, grain), "sales-facts")
     counts = []
     for name, df in chart_datasets(data, facts).items():
         path = f"{out_dir.rstrip('/')}/{name}"
@@ -146,7 +145,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, work_dir: str,
     quality.validation_summary(tables).write.mode("errorifexists").parquet(f"{work_dir}/quality/summary")
     status = load_all_entities(tables, store, on_invalid="quarantine")
     status.write.mode("errorifexists").parquet(f"{work_dir}/load_status")
-    data = stored_data(spark, store)
+    data = stored_data(spark, store).pin()
     exported = export_reports(data, f"{work_dir}/reports", run_time)
     charts = refresh_chart_data(data, f"{work_dir}/charts")
     parts = [

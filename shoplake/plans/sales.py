@@ -334,7 +334,13 @@ def join_fanout_report(wide: DataFrame, order: DataFrame) -> DataFrame:
 
 
 def sales_total_reconciliation(wide: DataFrame, order: DataFrame) -> DataFrame:
-    """One row: wide and order-grain totals, inflation, and whether charts agree."""
+    """One row: wide and order-grain totals, inflation, and whether charts agree.
+
+    The wide facts are summed once by everything the charts group by; the
+    charts then add up those sums.
+    """
+    wide = staged(wide.groupBy("category_name", "country", "city", "order_date").agg(
+        F.sum("rows").alias("rows"), _total().alias("sales_amount")), "sales-totals")
     w = wide.agg(F.sum("rows").cast("bigint").alias("wide_rows"),
                  _total().alias("wide_total"))
     o = order.agg(F.sum("rows").cast("bigint").alias("order_rows"),
