@@ -2,8 +2,8 @@
 
 Two histograms describe a text: what kinds of characters it consists of, and
 how often each of its language's commonest words occurs. The reference of a
-language is the mean histogram of its documents. A text whose Jensen-Shannon
-distance from its reference is large is a table, a list, shouting, markup or
+language holds the median of every share over its distinct texts, so neither
+copies nor a minority of junk shift it. A text whose Jensen-Shannon distance from its reference is large is a table, a list, shouting, markup or
 filler rather than prose. Short texts vary by chance, so a histogram counts
 only from a minimum length on, and the limit allows for the noise that the
 text's own length brings.
@@ -30,6 +30,10 @@ MIN_WORDS = 50
 # aside, documents labelled as good prose do not lie.
 MIN_CHARS, MAX_CHAR_DISTANCE = 200, 0.20
 MIN_COUNTED_WORDS, MAX_WORD_DISTANCE = 100, 0.10
+# Shares of short texts are rough, so a text weighs in a median by its words, up to this many.
+MAX_WEIGHT = 250
+# Medians are taken over shares in steps of one part in so many, which bounds what is counted.
+SHARE_STEPS = 10_000
 
 
 def _times(text: Column, pattern: str) -> Column:
@@ -90,14 +94,14 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 
 
 def describe_texts(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
-    """Input row as struct ``doc``, its language, word and line counts, and both histograms."""
+    """Input row as struct ``doc``, its language, text hash, word and line counts, and both histograms."""
     rows = docs.select(F.struct("*").alias("doc"), F.col(language).alias("language"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("words", words(F.col("text")))
     body, tokens = F.col("text"), F.col("words")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = rows.select(
-        "doc", "language", F.size(tokens).cast("long").alias("n_words"),
+        "doc", "language", F.xxhash64("text").alias("text_hash"), F.size(tokens).cast("long").alias("n_words"),
         F.length(body).cast("long").alias("n_chars"),
         F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
         _times(body, "[#*$%&|<>]+").cast("long").alias("n_symbols"),
@@ -113,8 +117,24 @@ def describe_texts(docs: DataFrame, text: str = "text", language: str = "lang")
     return rows.withColumn("char_shares", _shares(kinds)).drop("upper", "lower", "digits")
 
 
-def _mean_shares(column: str, size: int) -> Column:
-    return F.array(*[F.avg(F.get(F.col(column), F.lit(i))) for i in range(size)])
+def reference_shares(described: DataFrame) -> DataFrame:
+    """``char_reference`` and ``word_reference`` of each language, from the rows of ``describe_texts`` given.
+
+    Each distinct text counts once. ``word_reference`` is null for a language
+    without a list of common words.
+    """
+    steps = F.transform(F.concat("char_shares", F.coalesce("word_shares", F.array().cast("array<double>"))),
+                        lambda share: F.round(share * SHARE_STEPS).cast("int"))
+    texts = described.select("language", "text_hash", F.least("n_words", F.lit(MAX_WEIGHT)).alias("weight"),
+                             steps.alias("steps")).distinct()
+    # Equal shares are added up first, so a median reads at most SHARE_STEPS + 1 rows however many texts there are.
+    counted = (texts.select("language", "weight", F.posexplode("steps").alias("bin", "step"))
+               .groupBy("language", "bin", "step").agg(F.sum("weight").alias("weight")))
+    medians = counted.groupBy("language", "bin").agg(F.percentile("step", F.lit(0.5), F.col("weight")).alias("median"))
+    found = medians.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("bin", "median"))).alias("found"))
+    found = found.select("language", F.col("found.median").alias("medians"))
+    return found.select("language", _shares(F.slice("medians", 1, 6)).alias("char_reference"),
+                        F.when(F.size("medians") > 6, _shares(F.slice("medians", 7, 17))).alias("word_reference"))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
@@ -129,16 +149,13 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang") -
     compared with the other documents that have none. Each row is judged by
     itself, so repeated rows get equal verdicts. An empty table gives none.
     """
-    rows = staged(describe_texts(docs, text, language), "quality-counts")
-    references = staged(
-        rows.where(F.col("n_words") >= MIN_WORDS).groupBy("language").agg(
-            _mean_shares("char_shares", 6).alias("char_reference"),
-            _mean_shares("word_shares", 17).alias("word_reference")), "quality-references")
+    rows = staged(describe_texts(docs, text, language).withColumn(
+        "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
+        "quality-counts")
+    references = staged(reference_shares(rows.where(~F.col("base_failed"))), "quality-references")
     rows = rows.join(references, rows["language"].eqNullSafe(references["language"]), "left")
     rows = (rows.withColumn("char_distance", jensen_shannon_distance(F.col("char_shares"), F.col("char_reference")))
-            .withColumn("word_distance", jensen_shannon_distance(F.col("word_shares"), F.col("word_reference")))
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
+            .withColumn("word_distance", jensen_shannon_distance(F.col("word_shares"), F.col("word_reference"))))
 
     def far(distance: str, limit: float, length: str, least: int, bins: int) -> Column:
         # A sample of n counts lies about sqrt(bins / (8 n ln 2)) from its own source.

@@ -128,6 +128,16 @@ def test_quality_counts_match_brute_force(docs, rows):
     assert all(got[i]["kept"] for i in range(48) if not got[i]["base_failed"])
 
 
+def test_copies_of_junk_do_not_shift_what_is_normal(spark):
+    # Junk made up for the test: shouted words and symbols, copied until it is a third of the rows.
+    rng = random.Random(8)
+    good = [prose(rng, "en", rng.randint(120, 400)) for _ in range(40)]
+    junk = " ".join(f"{w.upper()} $$#{i}" for i, w in enumerate(prose(rng, "en", 150).split()))
+    table = spark.createDataFrame([(i, text, "en") for i, text in enumerate([*good, *[junk] * 20])], "doc_id long, text string, lang string")
+    got = judge_quality(table).where("kept").select("doc.doc_id").collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(40))
+
+
 def test_jensen_shannon_distance_bounds(spark):
     cases = [([1.0, 0.0], [0.0, 1.0]), ([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], None)]
     df = spark.createDataFrame(cases, "p array<double>, q array<double>")
