@@ -20,15 +20,18 @@ from shoplake.operators.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text and those whose text is in no known language."""
+    """Drop documents without text or in no known language; ``lang`` of the others becomes the language found."""
     table = fit_trigrams(docs.select("text", F.col("lang").alias("language")))
-    # The verdict follows from these columns, so their hashes name the documents to drop.
+    # The verdict follows from these columns, so their hashes name the documents it is about.
     evidence = [F.xxhash64("text", "lang", "source").alias("h1"), F.hash("source", "lang", "text").alias("h2")]
     found = identify_languages(docs, table, F.col("text"), F.col("lang"), F.lit(None).cast("string"),
-                               F.col("source"), keep=F.struct(*evidence))
-    rejected = staged(found.where(~F.col("language").isin(*LANGUAGES)).select("doc.*").distinct(), "rejected-languages")
+                               F.col("source"), keep=F.struct(*evidence, F.col("lang").alias("declared")))
+    # Most documents declare their own language, so only the others are looked up.
+    differing = staged(found.where(~F.col("language").eqNullSafe(F.col("doc.declared")))
+                       .select("doc.h1", "doc.h2", "language").distinct(), "differing-languages")
     rows = docs.where(F.length(F.trim("text")) > 0).select(F.struct("*").alias("doc"), *evidence)
-    return rows.join(rejected, ["h1", "h2"], "left_anti").select("doc.*")
+    rows = rows.join(differing, ["h1", "h2"], "left").where(F.col("language").isNull() | F.col("language").isin(*LANGUAGES))
+    return rows.select(F.col("doc").withField("lang", F.coalesce("language", "doc.lang")).alias("doc")).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

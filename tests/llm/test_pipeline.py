@@ -46,6 +46,18 @@ def test_stages_keep_clean_documents_and_columns(spark, docs):
     assert ends == times
 
 
+def test_documents_are_judged_in_the_language_they_are_in(spark, docs):
+    rng = random.Random(12)
+    said = {100: ("de", "en"), 101: ("fr", None), 102: ("es", "es-MX"), 103: ("en", "xx"), 104: ("en", "fr")}
+    rows = [(i, prose(rng, lang, 300), declared, "s0") for i, (lang, declared) in said.items()]
+    more = docs.unionByName(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), allowMissingColumns=True)
+    found = corpus_pipeline.keep_known_languages(spark, more, "")
+    assert found.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in found.where("doc_id >= 100").collect()} == {i: lang for i, (lang, _) in said.items()}
+    kept = corpus_pipeline.keep_good_quality(spark, found, "")
+    assert {r["doc_id"] for r in kept.where("doc_id >= 100").collect()} == set(said)
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_and_empty_tables(spark, docs, name, stage):
     assert stage(spark, docs, "").count() > 0
