@@ -10,7 +10,7 @@ those of its siblings that score well themselves.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 
 import pandas as pd
@@ -24,10 +24,16 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 _DROPPED = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-_UNLIKELY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|"
-    r"menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|"
-    r"social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
+# A name speaks against an element if it consists of these words, beside words for places and boxes:
+# "sidebar" and "cookie-notice" do, "no-sidebar" and "comments-open" do not.
+_UNLIKELY = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+             "cookie", "cookies", "consent", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation",
+             "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share", "sharing", "sidebar",
+             "social", "sponsored", "subscribe", "widget"}
+_PLACES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "inner", "item", "items", "left", "links",
+           "list", "outer", "post", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
+_ARTICLES = {"article", "main"}
+_NEVER_DOUBTED = {"html", "body", *_ARTICLES}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # An opening tag ends the open element of these kinds, unless one of the others stands between.
 _ENDS = {"p": ({"p"}, set()), "li": ({"li"}, {"ul", "ol"}), "tr": ({"tr", "td", "th"}, {"table"}),
@@ -38,28 +44,54 @@ _CLOSE_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset"
 
 
 class _Element:
-    __slots__ = ("name", "parent", "dropped", "linked", "points", "length", "link_length")
-
-    def __init__(self, name: str, parent: _Element | None, dropped: bool):
-        self.name, self.parent = name, parent
-        self.dropped = dropped or (parent is not None and parent.dropped)
+    __slots__ = ("name", "parent", "start", "removed", "doubted", "linked", "in_article", "prose", "points", "length",
+                 "link_length")
+
+    def __init__(self, name: str, parent: _Element | None, start: int = 0, removed: bool = False, doubted: bool = False):
+        self.name, self.parent, self.start = name, parent, start
+        self.removed = removed or (parent is not None and parent.removed)
+        # The nearest element, itself included, that its class, id or role speaks against.
+        self.doubted: _Element | None = self if doubted else parent and parent.doubted
         self.linked = name == "a" or (parent is not None and parent.linked)
-        self.points, self.length, self.link_length = 0.0, 0, 0
+        self.in_article = name in _ARTICLES or (parent is not None and parent.in_article)
+        self.prose, self.points, self.length, self.link_length = 0, 0.0, 0, 0
+
+    @property
+    def dropped(self) -> bool:
+        return self.removed or self.doubted is not None
+
+
+def _has_unlikely_name(attributes: str) -> bool:
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            parts = {part for part in re.split("[-_]+", name) if part}
+            if parts & _UNLIKELY and parts <= _UNLIKELY | _PLACES:
+                return True
+    return False
+
 
-    def within(self, names: set[str]) -> bool:
-        return self.name in names or (self.parent is not None and self.parent.within(names))
+def _misnamed(root: _Element, doubted: list[_Element], articles: list[_Element]) -> set[int]:
+    """Starts of the doubted elements that hold most of the page's text outside links, so it is no side matter.
 
+    If an article lies beside such an element, that is the main text and the
+    name is believed: comments may be longer than what they comment on.
+    """
+    homes = {article.doubted for article in articles}
+    beside: dict[_Element | None, bool] = {None: False}
+    for element in doubted:
+        above = element.parent.doubted
+        beside[element] = beside[above] or above in homes
+    return {e.start for e in doubted if 2 * e.prose > root.prose and (e.in_article or not beside[e])}
 
-def _drops(name: str, attributes: str, parent: _Element) -> bool:
-    if name in _DROPPED or (name == "header" and not parent.within({"article", "main"})):
-        return True
-    return bool(attributes) and name not in ("html", "body") and any(
-        _UNLIKELY.search("".join(found)) for found in _NAMES.findall(attributes))
 
+def _blocks(html: str, trusted: Set[int] = frozenset()) -> list[tuple[_Element, str]]:
+    """Blocks of text in page order, each with the element that holds it.
 
-def _blocks(html: str) -> list[tuple[_Element, str]]:
-    """Blocks of text in page order, each with the element that holds it."""
-    here = root = _Element("", None, False)
+    Elements that start at ``trusted`` places are kept whatever their names say.
+    """
+    here = root = _Element("", None)
+    doubted: list[_Element] = []
+    articles: list[_Element] = []
     blocks: list[tuple[_Element, str]] = []
     held: list[str] = []
     links, at = 0, 0
@@ -79,6 +111,12 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
 
     def add(text: str) -> None:
         nonlocal links
+        if text and not here.removed and not here.linked:
+            size, holder = len(text.strip()), here.doubted
+            root.prose += size
+            while holder is not None:
+                holder.prose += size
+                holder = holder.parent.doubted
         if text and not here.dropped:
             held.append(text := unescape(text))
             links += len(text) if here.linked else 0
@@ -109,9 +147,18 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
                 close({"p"}, _CLOSE_P)
             elif name in _ENDS:
                 close(*_ENDS[name])
-            here = _Element(name, here, _drops(name, attributes, here))
+            removed = name in _DROPPED or (name == "header" and not here.in_article)
+            here = _Element(name, here, at, removed, bool(attributes) and at not in trusted and name not in _NEVER_DOUBTED
+                            and _has_unlikely_name(attributes))
+            if not here.removed:
+                if here.doubted is here:
+                    doubted.append(here)
+                elif name in _ARTICLES:
+                    articles.append(here)
     add(html[at:])
     end_block()
+    if not trusted and (misnamed := _misnamed(root, doubted, articles)):
+        return _blocks(html, misnamed)
     return blocks
 
 

@@ -28,6 +28,21 @@ def test_main_text_keeps_the_article_only():
     assert [main_text(x) for x in ("", "<p>", "<nav>x</nav>", "plain  text", "<script>x")] == ["", "", "", "plain text", ""]
 
 
+@pytest.mark.parametrize("tag,names", [
+    ("div", 'class="content no-sidebar"'), ("article", 'class="post comments-open"'), ("article", 'class="related"'),
+    ("main", 'id="widget"'), ("div", 'class="content sidebar"'), ("div", "class=share-enabled"), ("span", 'class="widget"')])
+def test_wrappers_with_a_side_matter_word_keep_their_text(tag, names):
+    page = (f'<body><div class="ad">Buy, buy, buy.</div><{tag} {names}><p>First, long enough, with commas.</p>'
+            f'<p>Second, also with commas.</p><div class="comments"><p>Nice.</p></div></{tag}><div class="sidebar">More</div></body>')
+    assert main_text(page) == "First, long enough, with commas.\nSecond, also with commas."
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    page = ('<div class="sidebar-right"><article><p>Short, but the text.</p></article>'
+            f'<div class="comments"><article><p>{"Long, long comment. " * 20}</p></article></div></div>')
+    assert main_text(page) == "Short, but the text."
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>" + "é word " * 400
     rows = [(i, f"http://a.org/{i} x" if i % 3 else None, h) for i, h in enumerate([big, None, "", "small", "small", big, big + "!"] * 3)]
