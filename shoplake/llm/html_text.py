@@ -3,8 +3,8 @@
 Navigation, forms, notices, comments and the like are left out first. Every
 paragraph then earns points for its length and its commas and passes them to
 its parent and, halved, to its grandparent. An element's score is discounted by the
-share of its text that is inside links. The best element is kept whole, with
-those of its siblings that score well themselves.
+share of its text that is inside links. The best element, or the article that
+it lies in, is kept whole, with all that stands beside it and is not mostly links.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _UNLIKELY = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bread
 _PLACES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "inner", "item", "items", "left", "links",
            "list", "outer", "post", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
 _ARTICLES = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NEVER_DOUBTED = {"html", "body", *_ARTICLES}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # An opening tag ends the open element of these kinds, unless one of the others stands between.
@@ -170,7 +171,7 @@ def main_text(html: str) -> str:
     scored: dict[_Element, None] = {}
     for owner, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        holder = owner.parent if owner.name in ("p", "pre", "td", "li", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") else owner
+        holder = owner.parent if owner.name in ("p", "pre", "td", "li", "blockquote", *_HEADINGS) else owner
         for share in (1.0, 0.5):
             if holder is not None and holder.name:
                 holder.points += points * share
@@ -191,12 +192,21 @@ def main_text(html: str) -> str:
 
     if not scored:
         return "\n".join(text for _, text in blocks)
-    best = max(scored, key=score)
-    least = max(3.0, score(best) * 0.2)
-    kept = {best} | {e for e in scored if e.parent is best.parent and score(e) >= least}
-    # A paragraph beside the best element belongs to the text if it reads like prose.
-    kept |= {owner for owner, text in blocks if owner.parent is best.parent and owner.name == "p"
-             and len(text) > 80 and owner.link_length < 0.25 * owner.length}
+    best = above = max(scored, key=score)
+    while above is not None:
+        if above.name in _ARTICLES:
+            best = above
+        above = above.parent
+    # A wrapper without text of its own stands for what it holds.
+    while best.parent.name and lengths[best.parent] == lengths[best]:
+        best = best.parent
+
+    def is_text(element: _Element, length: int, linked: int) -> bool:
+        return element.name in _HEADINGS or 2 * linked < length
+
+    beside = best.parent
+    kept = {best} | {e for e, (length, linked) in lengths.items() if e.parent is beside and is_text(e, length, linked)}
+    loose = is_text(beside, beside.length, beside.link_length)
 
     def inside(element: _Element | None) -> bool:
         while element is not None:
@@ -205,7 +215,7 @@ def main_text(html: str) -> str:
             element = element.parent
         return False
 
-    return "\n".join(text for owner, text in blocks if inside(owner))
+    return "\n".join(text for owner, text in blocks if inside(owner) or (loose and owner is beside))
 
 
 @F.pandas_udf(StringType())

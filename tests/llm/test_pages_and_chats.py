@@ -37,6 +37,17 @@ def test_wrappers_with_a_side_matter_word_keep_their_text(tag, names):
     assert main_text(page) == "First, long enough, with commas.\nSecond, also with commas."
 
 
+def test_headings_and_short_parts_beside_the_longest_are_kept():
+    long = "<p>A paragraph, long enough, with commas, to win.</p>" * 3
+    parts = (f'<h1><a href="/">Title</a></h1><div>{long}</div><section><h2>Next</h2><p>Short.</p></section><ul><li>One</li></ul><p>End.</p>')
+    want = ["Title", *["A paragraph, long enough, with commas, to win."] * 3, "Next", "Short.", "One", "End."]
+    links = '<ul><li><a href="/a">Other page</a></li><li><a href="/b">Another</a></li></ul>'
+    assert main_text(f"<body><article>{parts}</article>{links}</body>").split("\n") == want
+    assert main_text(f"<body><div><div>{parts}{links}</div></div></body>").split("\n") == want
+    assert main_text(f"<body><article>{parts}</article><article><p>Second.</p></article></body>").split("\n") == [*want, "Second."]
+    assert main_text(f"<body>Loose.<div><div>{long}</div></div></body>").startswith("Loose.\nA paragraph")
+
+
 def test_comments_longer_than_the_article_are_left_out():
     page = ('<div class="sidebar-right"><article><p>Short, but the text.</p></article>'
             f'<div class="comments"><article><p>{"Long, long comment. " * 20}</p></article></div></div>')
