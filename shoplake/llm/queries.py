@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.collocations import collocations
 from shoplake.llm.html_text import extract_main_text
 from shoplake.llm.language import fit_trigrams, identify_languages
+from shoplake.llm.minhash import near_duplicate_sets
 from shoplake.llm.mixing import mix_sources
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.quality import judge_quality
@@ -110,3 +112,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archives(spark, folder).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "error")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def similar_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of documents that share most of its word pairs."""
+    return near_duplicate_sets(_table(spark, data_dir, "documents"))
