@@ -6,14 +6,14 @@ many leading zeros it has and the ten bits after the first one. Equal sets have
 equal sketches, and two buckets agree about as often as the sets overlap.
 
 Six buckets in a row form a band, and documents that agree on a whole band are
-candidates. Their overlap is estimated from all buckets, less the agreement that
-shortened hashes show by chance, and only pairs that come near the limit are
-confirmed on their full sets. At the limit itself a pair shares no band, or is
-estimated too low, about three times in a million.
-
-A band shared by many documents is not turned into pairs. Its members are compared
-with one of them first. Where that leaves them in several groups, more
-and more members are compared with those of other groups, until all were.
+candidates. One bit of each bucket rules most of them out. For the others, the overlap
+is estimated from all buckets, less the agreement that shortened hashes show by
+chance, and pairs that come near the limit are confirmed on their full sets. A
+pair at the limit itself is missed about once in a hundred thousand.
+
+A band shared by many documents is not turned into pairs. All members are compared
+with the first one, then those in other groups with the first of these. Only
+what is still apart after that is compared with every member of another group.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BAND_BUCKETS, BANDS = 6, 42
 BUCKETS = BAND_BUCKETS * BANDS
 # Pairs estimated below the limit by more than this many standard errors are not confirmed.
 ERRORS = 4.5
+# Of a pair at the limit, each bit differs with a chance of (100 - PERCENT) / 200: 25 of 252, give or take 5.
+MAX_BITS_APART = 50
 MANTISSA_BITS = 10
 _FACTORS = np.array([xxhash.xxh32_intdigest(i.to_bytes(4, "little")) | 1 for i in range(BUCKETS)], dtype=np.uint32)
 _ROWS = 256
@@ -88,10 +90,11 @@ def estimated_overlap(agreeing: np.ndarray, sizes: np.ndarray, others: np.ndarra
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_hashes(text) for text in batch["text"]]
-        yield batch.assign(
-            size=[len(s) for s in sets], digest=[xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-            # Different sets of fewer shingles are never alike enough.
-            sketch=[registers(s).tobytes() if len(s) * 100 >= PERCENT * 5 else None for s in sets])
+        # Different sets of fewer shingles are never alike enough.
+        sketches = [registers(s) if len(s) * 100 >= PERCENT * 5 else None for s in sets]
+        bits = [None if s is None else np.packbits(np.resize(s & 1, 256)).view("<i8") for s in sketches]
+        yield batch.assign(size=[len(s) for s in sets], digest=[xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                           sketch=[None if s is None else s.tobytes() for s in sketches], bits=bits)
 
 
 def _promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,8 +119,19 @@ def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[linked, ["a", "b"]]
 
 
-def _renamed(rows: DataFrame, prefix: str, key: str, *columns: str) -> DataFrame:
-    return rows.select(F.col("row").alias(key), *[F.col(c).alias(prefix + c) for c in columns])
+def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Pairs with ``columns`` of ``a``'s row and, named ``other_``, of ``b``'s; only rows in a pair are moved."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    rows = staged(table.select("row", *columns).join(staged(ids, "minhash-ids"), "row", "left_semi"), "minhash-members")
+    others = rows.select(F.col("row").alias("b"), *[F.col(c).alias(f"other_{c}") for c in columns])
+    return pairs.join(rows.withColumnRenamed("row", "a"), "a").join(others, "b")
+
+
+def _may_link(one: str, other: str) -> Column:
+    """Whether sizes and single bits of two sets allow a link."""
+    size, other_size = F.col(f"{one}size"), F.col(f"{other}size")
+    apart = sum(F.bit_count(F.col(f"{one}bits")[i].bitwiseXOR(F.col(f"{other}bits")[i])) for i in range(4))
+    return (100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size)) & (apart <= MAX_BITS_APART)
 
 
 class _Links:
@@ -133,64 +147,60 @@ class _Links:
         found = self.groups.select(F.col("node").alias(key), F.col("component").alias("_found"))
         return rows.join(found, key, "left").withColumn(name, F.coalesce("_found", key)).drop("_found")
 
-    def _apart(self, pairs: DataFrame) -> DataFrame:
-        both = self.label(self.label(pairs, "a", "_a"), "b", "_b")
-        return both.where("_a <> _b").drop("_a", "_b")
-
     def _confirm(self, pairs: DataFrame) -> None:
-        texts = (pairs.join(_renamed(self.rows, "", "a", "text"), "a").join(_renamed(self.rows, "other_", "b", "text"), "b")
-                 .select("a", "b", "text", "other_text").sortWithinPartitions("b"))
+        texts = _with_both(pairs, self.rows, "text").select("a", "b", "text", "other_text").sortWithinPartitions("b")
         found = staged(texts.mapInPandas(_confirmed, "a long, b long"), "minhash-links")
         if not found.isEmpty():
             self.links = found if self.links is None else self.links.unionByName(found)
             self.groups = staged(connected_components(self.links), "minhash-groups")
 
     def add(self, pairs: DataFrame) -> None:
-        """Compare ``(a, b)`` pairs of sets: first each one's most promising, then those still in different groups."""
-        columns = ("sketch", "size")
-        near = (pairs.join(_renamed(self.sets, "", "a", *columns), "a").join(_renamed(self.sets, "other_", "b", *columns), "b")
-                .where(f"100 * least(size, other_size) >= {PERCENT} * greatest(size, other_size)"))
-        near = staged(near.mapInPandas(_promising, "a long, b long, overlap double"), "minhash-pairs")
+        """Compare ``(a, b)`` pairs of sets that may link: first each one's most promising, then those still apart."""
+        near = _with_both(staged(pairs, "minhash-pairs"), self.sets, "sketch", "size")
+        near = staged(near.mapInPandas(_promising, "a long, b long, overlap double"), "minhash-near")
         if near.isEmpty():
             return
-        best = near.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
+        best = staged(near.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b")), "minhash-best")
         self._confirm(best)
-        rest = staged(self._apart(near.join(best, ["a", "b"], "left_anti").select("a", "b")), "minhash-rest")
+        rest = self.label(self.label(near.join(best, ["a", "b"], "left_anti"), "a", "_a"), "b", "_b")
+        rest = staged(rest.where("_a <> _b").select("a", "b"), "minhash-rest")
         if not rest.isEmpty():
             self._confirm(rest)
 
 
-def _place(key: str) -> Column:
-    """A fixed number from 0 to 1 for each set."""
-    return F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
-
-
 def _link(sets: DataFrame, rows: DataFrame) -> DataFrame | None:
     """``(node, component)`` of all sets linked to another, or None if there is no link."""
     width = 2 * BAND_BUCKETS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(BANDS)])
     filed = sets.select(F.col("row").alias("a"), F.explode(keys).alias("band"))
-    shared = (filed.groupBy("band").agg(F.min("a").alias("hub"), F.max("a").alias("high"), F.count("*").alias("members"))
-              .where("hub < high").drop("high"))
-    filed = staged(filed.join(shared, "band"), "minhash-bands")
+    shared = filed.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("band")
+    filed = filed.join(shared, "band")
+    filed = staged(filed.join(sets.select(F.col("row").alias("a"), "size", "bits"), "a"), "minhash-bands")
+
+    def compared_with_first(members: DataFrame) -> DataFrame:
+        first = members.groupBy("band").agg(F.min(F.struct("a", "size", "bits")).alias("first"))
+        pairs = members.join(first.select("band", F.col("first.a").alias("b"), F.col("first.size").alias("other_size"),
+                                          F.col("first.bits").alias("other_bits")), "band")
+        return pairs.where("a <> b").where(_may_link("", "other_")).select("a", "b").distinct()
+
     links = _Links(sets, rows)
-    links.add(filed.where("a <> hub").select("a", F.col("hub").alias("b")).distinct())
-
-    compared = 1
-    while True:
-        # Members whose place is below compared / members have met all others of their band.
-        labelled = links.label(filed.where(F.col("members") > max(compared, 2)), "a", "label")
-        mixed = (labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low < high").select("band"))
-        open_bands = staged(labelled.join(mixed, "band", "left_semi").withColumn("place", _place("a") * F.col("members")),
-                            "minhash-open")
-        if open_bands.isEmpty():
-            return links.groups
-        before, compared = 0 if compared == 1 else compared, compared * 4
-        chosen = open_bands.where((F.col("place") >= before) & (F.col("place") < compared))
-        chosen = chosen.select("band", F.col("a").alias("b"), F.col("label").alias("other"), F.col("place").alias("at"))
-        links.add(open_bands.join(chosen, "band").where(
-            "label <> other and (place > at or place = at and a > b)").select("a", "b").distinct())
+
+    def still_apart() -> DataFrame:
+        """Members of bands with several groups; ``least`` is the first of these groups."""
+        labelled = links.label(filed, "a", "label")
+        mixed = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("high")).where("least < high")
+        return staged(labelled.join(mixed.drop("high"), "band"), "minhash-apart")
+
+    links.add(compared_with_first(filed))
+    links.add(compared_with_first(still_apart().where("label <> least")))
+    apart = still_apart()
+    others = apart.select("band", F.col("a").alias("b"), F.col("label").alias("other_label"),
+                          F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    # Of two groups at most one is the least, so each pair is met once.
+    pairs = apart.where("label <> least").join(others, "band").where(
+        "label <> other_label and (other_label = least or a > b)").where(_may_link("", "other_"))
+    links.add(pairs.select("a", "b").distinct())
+    return links.groups
 
 
 def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,12 +215,12 @@ def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"),
                        F.monotonically_increasing_id().alias("row"))
-    schema = f"key {docs.schema[key].dataType.simpleString()}, text string, row long, size long, digest binary, sketch binary"
+    schema = f"key {docs.schema[key].dataType.simpleString()}, text string, row long, size long, digest binary, sketch binary, bits array<long>"
     rows = staged(rows.mapInPandas(_sketches, schema), "minhash-rows")
     firsts = staged(rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("first"), F.min("key").alias("name")),
                     "minhash-firsts")
     sets = staged(rows.where("sketch is not null").join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
-                  .select("row", "size", "sketch"), "minhash-sets")
+                  .select("row", "size", "sketch", "bits"), "minhash-sets")
     groups = _link(sets, rows)
     names = firsts.select("digest", "name")
     if groups is not None:
