@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.plans import catalog, nightly
+from shoplake.plans import catalog, nightly, reference_sql, refresh, reports
 from shoplake.schema import ENTITIES, PRODUCTS, PURCHASES
 
 
@@ -92,3 +95,31 @@ def test_nights_loaded_one_by_one_and_again(spark, tmp_path):
             counts[number].append(tuple(row)[2:])
     # rows_read, empty, failed, existing, conflicting, repeated, inserted, stored
     assert counts == {0: [(5, 1, 1, 0, 0, 1, 2, 2)], 1: [(5, 0, 1, 1, 2, 0, 1, 3)], 2: [(5, 1, 1, 3, 0, 0, 0, 2)]}
+
+
+def test_refresh_from_storage_equals_sql_over_the_stored_tables(spark, sf001, tmp_path):
+    for path, arrived, content in spark.read.parquet(f"{sf001}/csv_uploads.parquet").select(
+            "file_path", F.unix_seconds(F.col("arrived_at").cast("timestamp")), "content").collect():
+        file = tmp_path / "root" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content.encode())
+        os.utime(file, (arrived, arrived))
+    store = str(tmp_path / "store")
+    got = {(r["night"], r["dataset"]): (r["row_count"], r["total"]) for r in
+           nightly.refresh(spark, str(tmp_path / "root"), store, str(tmp_path / "out")).collect()}
+    nights = sorted({night for night, _ in got})
+    assert len(nights) == 4 and len(got) == 4 * (len(reports.REPORTS) + len(refresh.CHART_DATASETS))
+    for night in nights[1::2]:
+        con, data = duckdb.connect(), nightly.stored_by(spark, store, night)
+        for name in ENTITIES:
+            table = data.raw[name]
+            for column, value in (("upload_file", F.lit("f")), ("uploaded_at", F.lit("2025-01-01").cast("timestamp_ntz"))):
+                table = table.withColumn(column, value) if column in table.columns else table
+            con.register(name, table.toArrow())
+        for name in (*reports.REPORTS, *refresh.CHART_DATASETS):
+            rows = con.sql(getattr(reference_sql, name.upper()))
+            total = next((c for c in nightly.TOTALS if c in rows.columns), None)
+            value = con.sql(f"select cast(sum({total}) as decimal(38,8)) from rows").fetchall()[0][0] if total else None
+            assert got[night, name] == (len(rows), value), (night, name)
+    again = nightly.refresh(spark, str(tmp_path / "root"), store, str(tmp_path / "again")).collect()
+    assert {(r["night"], r["dataset"]): (r["row_count"], r["total"]) for r in again} == got
