@@ -1,6 +1,6 @@
 """Main text of web pages by scoring their element tree.
 
-Navigation, forms, notices, comments and the like are left out first. Every
+Navigation, notices, comments, forms that don't hold the page and the like are left out first. Every
 paragraph then earns points for its length and its commas and passes them to
 its parent and, halved, to its grandparent. An element's score is discounted by the
 share of its text that is inside links. The best element, or the article that
@@ -10,6 +10,7 @@ it lies in, is kept whole, with all that stands beside it and is not mostly link
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Set
 from html import unescape
 
@@ -18,12 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag that is not closed before the next one is text, so no search goes further than it must.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 _RAW = {"script", "style", "textarea", "noscript", "iframe", "template", "title", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-_DROPPED = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+_DROPPED = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 # A name speaks against an element if it consists of these words, beside words for places and boxes:
 # "sidebar" and "cookie-notice" do, "no-sidebar" and "comments-open" do not.
 _UNLIKELY = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -33,6 +35,8 @@ _UNLIKELY = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bread
 _PLACES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "inner", "item", "items", "left", "links",
            "list", "outer", "post", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
 _ARTICLES = {"article", "main"}
+# Some sites put the whole page into a form, so what it holds decides.
+_DOUBTED = {"form"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NEVER_DOUBTED = {"html", "body", *_ARTICLES}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -45,7 +49,7 @@ _CLOSE_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset"
 
 
 class _Element:
-    __slots__ = ("name", "parent", "start", "removed", "doubted", "linked", "in_article", "prose", "points", "length",
+    __slots__ = ("name", "parent", "start", "kept", "removed", "doubted", "linked", "in_article", "prose", "points", "length",
                  "link_length")
 
     def __init__(self, name: str, parent: _Element | None, start: int = 0, removed: bool = False, doubted: bool = False):
@@ -55,7 +59,7 @@ class _Element:
         self.doubted: _Element | None = self if doubted else parent and parent.doubted
         self.linked = name == "a" or (parent is not None and parent.linked)
         self.in_article = name in _ARTICLES or (parent is not None and parent.in_article)
-        self.prose, self.points, self.length, self.link_length = 0, 0.0, 0, 0
+        self.prose, self.points, self.length, self.link_length, self.kept = 0, 0.0, 0, 0, False
 
     @property
     def dropped(self) -> bool:
@@ -77,6 +81,9 @@ def _misnamed(root: _Element, doubted: list[_Element], articles: list[_Element])
     If an article lies beside such an element, that is the main text and the
     name is believed: comments may be longer than what they comment on.
     """
+    for element in reversed(doubted):
+        if element.parent.doubted:
+            element.parent.doubted.prose += element.prose
     homes = {article.doubted for article in articles}
     beside: dict[_Element | None, bool] = {None: False}
     for element in doubted:
@@ -85,16 +92,18 @@ def _misnamed(root: _Element, doubted: list[_Element], articles: list[_Element])
     return {e.start for e in doubted if 2 * e.prose > root.prose and (e.in_article or not beside[e])}
 
 
-def _blocks(html: str, trusted: Set[int] = frozenset()) -> list[tuple[_Element, str]]:
-    """Blocks of text in page order, each with the element that holds it.
+def _blocks(html: str, trusted: Set[int] = frozenset()) -> tuple[list[tuple[_Element, str]], list[_Element]]:
+    """Blocks of text in page order, each with the element that holds it, and all elements, parents first.
 
     Elements that start at ``trusted`` places are kept whatever their names say.
     """
     here = root = _Element("", None)
+    elements = [root]
     doubted: list[_Element] = []
     articles: list[_Element] = []
     blocks: list[tuple[_Element, str]] = []
     held: list[str] = []
+    opened: Counter[str] = Counter()
     links, at = 0, 0
 
     def end_block() -> None:
@@ -113,22 +122,25 @@ def _blocks(html: str, trusted: Set[int] = frozenset()) -> list[tuple[_Element,
     def add(text: str) -> None:
         nonlocal links
         if text and not here.removed and not here.linked:
-            size, holder = len(text.strip()), here.doubted
+            size = len(text.strip())
             root.prose += size
-            while holder is not None:
-                holder.prose += size
-                holder = holder.parent.doubted
+            if here.doubted:
+                here.doubted.prose += size
         if text and not here.dropped:
             held.append(text := unescape(text))
             links += len(text) if here.linked else 0
 
     def close(names: set[str], barrier: set[str]) -> None:
         nonlocal here
+        if not any(opened[name] for name in names):
+            return
         found = here
         while found is not root and found.name not in names and found.name not in barrier:
             found = found.parent
         if found.name in names:
-            here = found.parent
+            while here is not found.parent:
+                opened[here.name] -= 1
+                here = here.parent
 
     while match := _MARKUP.search(html, at):
         add(html[at:match.start()])
@@ -149,8 +161,10 @@ def _blocks(html: str, trusted: Set[int] = frozenset()) -> list[tuple[_Element,
             elif name in _ENDS:
                 close(*_ENDS[name])
             removed = name in _DROPPED or (name == "header" and not here.in_article)
-            here = _Element(name, here, at, removed, bool(attributes) and at not in trusted and name not in _NEVER_DOUBTED
-                            and _has_unlikely_name(attributes))
+            doubtful = name in _DOUBTED or (bool(attributes) and name not in _NEVER_DOUBTED and _has_unlikely_name(attributes))
+            here = _Element(name, here, at, removed, doubtful and at not in trusted)
+            opened[name] += 1
+            elements.append(here)
             if not here.removed:
                 if here.doubted is here:
                     doubted.append(here)
@@ -160,12 +174,12 @@ def _blocks(html: str, trusted: Set[int] = frozenset()) -> list[tuple[_Element,
     end_block()
     if not trusted and (misnamed := _misnamed(root, doubted, articles)):
         return _blocks(html, misnamed)
-    return blocks
+    return blocks, elements
 
 
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in order, one to a line; empty if it has none."""
-    blocks = _blocks(html)
+    blocks, elements = _blocks(html)
     if not blocks:
         return ""
     scored: dict[_Element, None] = {}
@@ -178,13 +192,14 @@ def main_text(html: str) -> str:
                 scored[holder] = None
                 holder = holder.parent
     lengths: dict[_Element, list[int]] = {}
-    for owner in dict.fromkeys(owner for owner, _ in blocks):
-        above = owner
-        while above is not None:
-            total = lengths.setdefault(above, [0, 0])
-            total[0] += owner.length
-            total[1] += owner.link_length
-            above = above.parent
+    for element in reversed(elements):
+        total = lengths.setdefault(element, [0, 0])
+        total[0] += element.length
+        total[1] += element.link_length
+        if element.parent is not None:
+            above = lengths.setdefault(element.parent, [0, 0])
+            above[0] += total[0]
+            above[1] += total[1]
 
     def score(element: _Element) -> float:
         length, linked = lengths.get(element, (0, 0))
@@ -205,17 +220,12 @@ def main_text(html: str) -> str:
         return element.name in _HEADINGS or 2 * linked < length
 
     beside = best.parent
-    kept = {best} | {e for e, (length, linked) in lengths.items() if e.parent is beside and is_text(e, length, linked)}
+    for element in elements:
+        element.kept = element is best or (element.parent is beside and beside is not None and is_text(element, *lengths[element])) or (
+            element.parent is not None and element.parent.kept)
     loose = is_text(beside, beside.length, beside.link_length)
 
-    def inside(element: _Element | None) -> bool:
-        while element is not None:
-            if element in kept:
-                return True
-            element = element.parent
-        return False
-
-    return "\n".join(text for owner, text in blocks if inside(owner) or (loose and owner is beside))
+    return "\n".join(text for owner, text in blocks if owner.kept or (loose and owner is beside))
 
 
 @F.pandas_udf(StringType())
@@ -229,5 +239,6 @@ def extract_main_text(html: Column) -> Column:
 
     Character references are decoded, white space inside a block is one space
     and blocks are joined by line feeds. Unclosed and misplaced tags are allowed.
+    Time grows with the length of a page, however deep its elements are nested.
     """
     return _main_texts(F.coalesce(html, F.lit("")))

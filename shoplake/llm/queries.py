@@ -104,11 +104,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every web page written to compressed archives and read back from them."""
+    """Every web page written to compressed archives and read back from them; a page without an id has none here either."""
     folder = new_run_dir(spark, "warc")
     name = "urn:page:"
     write_archives(_table(spark, data_dir, "pages"), folder, F.concat(F.lit(name), F.col("page_id").cast("string")))
-    number = lambda column: F.substring(column, len(name) + 1, 20).cast("long")
+    number = lambda column: F.substring(column, len(name) + 1, 20).try_cast("long")
     return read_archives(spark, folder).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "error")
