@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
 from shoplake.llm.chat import escape, fold_events, read_turns, render_conversations, trained_text, unescape
-from shoplake.llm.html_text import main_text
+from shoplake.llm.html_text import extract_main_text, main_text
 from shoplake.llm.urls import Rule, build_cascade, is_listed, judge_urls
 from shoplake.llm.warc import frame_end, parse_record, read_archives, read_frames, write_archives
 
@@ -54,6 +55,28 @@ def test_comments_longer_than_the_article_are_left_out():
     assert main_text(page) == "Short, but the text."
 
 
+def test_a_form_around_the_page_is_kept_and_others_are_not():
+    text = "<p>First, long enough, with commas.</p><p>Second, also with commas.</p>"
+    form = '<form><p>Your name</p><input name="q"></form>'
+    want = "First, long enough, with commas.\nSecond, also with commas."
+    assert main_text(f'<body><form id="page"><nav>Menu</nav>{text}</form></body>') == want
+    assert main_text(f"<body><div>{text}</div>{form}</body>") == main_text(f"<body><article>{text}{form}</article></body>") == want
+
+
+@pytest.mark.parametrize("html", [
+    "<a " * 350_000, "<!" * 500_000, "<div>" * 50_000 + "Deep.", "<div class=sidebar>a" * 50_000, "<div>word" * 50_000, "<b>w" * 50_000 + "</i>" * 50_000])
+def test_odd_pages_take_time_by_their_length(html):
+    start = time.process_time()
+    main_text(html)
+    assert time.process_time() - start < 4
+
+
+def test_page_texts_in_spark(spark):
+    pages = spark.createDataFrame([(1, "<p>One &amp; two</p>"), (None, None), (2, "")], "page_id long, html string")
+    assert {tuple(r) for r in pages.select("page_id", extract_main_text(F.col("html"))).collect()} == {(1, "One & two"), (None, ""), (2, "")}
+    assert pages.limit(0).select(extract_main_text(F.col("html"))).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>" + "é word " * 400
     rows = [(i, f"http://a.org/{i} x" if i % 3 else None, h) for i, h in enumerate([big, None, "", "small", "small", big, big + "!"] * 3)]
