@@ -21,6 +21,7 @@ BLANK_CHARS = " \t\r\n"
 
 # Patterns of the field rules.
 EMAIL_COM = r"^[A-Za-z0-9._&%+-]+@[A-Za-z0-9.-]+\.com\z"     # address ending in .com
+EMAIL_COMMON = r"^[A-Za-z0-9._&%+-]+@[A-Za-z0-9.-]+\.(com|org|net)\z"   # the same with .org and .net
 CUSTOMER_PHONE = r"^044-[0-9]{11}\z"                          # 044- and 11 digits
 SELLER_PHONE = r"^44-[0-9]{11}\z"                             # 44- and 11 digits
 CARD_16 = r"^[0-9]{16}\z"                                     # 16 digits, no checksum
@@ -80,9 +81,9 @@ def real_iso_date(c: str | Column) -> Column:
     return iso_date(c).isNotNull()
 
 
-def shopper_rules() -> list[Rule]:
+def shopper_rules(email: str = EMAIL_COM) -> list[Rule]:
     return [
-        ("email", matches("email", EMAIL_COM)),
+        ("email", matches("email", email)),
         ("phone", matches("contact_number", CUSTOMER_PHONE)),
         ("card", matches("card_number", CARD_16)),
         ("names", not_blank("first_name", "last_name")),

@@ -22,7 +22,7 @@ load stops and restarts, and nothing is deleted on the way.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,3 +128,17 @@ def write_unit(rows: DataFrame, store: str, table: str, unit: str,
     """Write a unit's rows as a new attempt, then log it."""
     attempt = write_rows(rows, store, table, unit)
     log_unit(rows.sparkSession, store, table, unit, batches, attempt)
+
+
+def rewrite(spark: SparkSession, store: str, table: str, schema: StructType, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table's rows by ``change`` of them, which keeps ``load_unit``.
+
+    Every unit gets a new attempt in one write. Readers see the old rows until all of it is logged.
+    """
+    attempt = "a" + uuid.uuid4().hex
+    (change(read_stored(spark, store, table, schema)).withColumn(ATTEMPT, F.lit(attempt))
+     .write.mode("append").partitionBy(UNIT, ATTEMPT).parquet(table_path(store, table)))
+    log = _read_or_empty(spark, log_path(store, table), StructType.fromDDL(LOG_SCHEMA))
+    entries = log.join(committed(spark, store, table), [UNIT, ATTEMPT], "left_semi")
+    (entries.withColumn(ATTEMPT, F.lit(attempt)).withColumn("logged_at", F.current_timestamp())
+     .select(log.columns).coalesce(1).write.mode("append").parquet(log_path(store, table)))

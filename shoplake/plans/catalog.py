@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import store as st
-from shoplake.plans import audits, customers, loads, nightly, quality, refresh, reports, sales
+from shoplake.functions.rules import EMAIL_COMMON, shopper_rules
+from shoplake.plans import audits, customers, loads, nightly, orphans, quality, refresh, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.schema import ENTITIES, PRODUCTS, PURCHASES, SHOPPERS
 from shoplake.session import new_run_dir
@@ -73,6 +74,13 @@ def quarantine_load_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, store, "shoppers", SHOPPERS)
 
 
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that the store gains when .org and .net addresses are allowed after a quarantining load."""
+    store = new_run_dir(spark, "release_quarantine")
+    loads.load_entity(Tables(spark, data_dir).shoppers, SHOPPERS, store, on_invalid="quarantine")
+    return loads.release_quarantine(spark, SHOPPERS, store, shopper_rules(EMAIL_COMMON))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order uploads split into loadable rows and a quarantine with reasons."""
     out = new_run_dir(spark, "quarantine_rows")
@@ -118,6 +126,21 @@ def nightly_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.load(nightly.ingest(_csv_uploads(spark, data_dir), f"{run}/typed"), f"{run}/store")
 
 
+def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each night, stored rows that wait for a missing parent and those whose parent has arrived."""
+    run = new_run_dir(spark, "late_parents")
+    nightly.load(nightly.ingest(_csv_uploads(spark, data_dir), f"{run}/typed"), f"{run}/store")
+    return orphans.follow_orphans(spark, f"{run}/store")
+
+
+def withdraw_upload_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the second night out of the store again; what that changes in each table."""
+    run, files = new_run_dir(spark, "withdraw_upload_night"), _csv_uploads(spark, data_dir)
+    tables = nightly.ingest(files, f"{run}/typed")
+    nights = [row[0] for row in nightly.load(tables, f"{run}/store").select("night").distinct().orderBy("night").limit(2).collect()]
+    return nightly.withdraw(spark, tables, f"{run}/store", nights[1] if len(nights) > 1 else None)
+
+
 def nightly_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by units sold in the store after each night's load, and how each moved."""
     run, files = new_run_dir(spark, "nightly_sales_ranking"), _csv_uploads(spark, data_dir)

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from shoplake.functions.dates import iso_date
 from shoplake.functions.rules import Rule, rules_for
@@ -247,3 +248,25 @@ def resume_load(uploads: DataFrame, spec: Entity, store: str) -> DataFrame:
     ignored, so this is the load itself, run again.
     """
     return load_entity(uploads, spec, store, on_invalid=None)
+
+
+def quarantine_schema(spec: Entity) -> StructType:
+    return StructType(list(spec.struct_type().fields)).add("failed_rules", ArrayType(StringType()))
+
+
+def release_quarantine(spark: SparkSession, spec: Entity, store: str, rules: Sequence[Rule]) -> DataFrame:
+    """Recheck an entity's quarantined rows by new ``rules``; returns the rows this adds to the store.
+
+    Rows that now pass leave the quarantine and are loaded in the order of their
+    batches: stored keys stay as they are, and a new key is stored from the first
+    batch whose released rows agree about it. The others stay, with the rules they
+    fail now. Only the quarantine is read, not the uploads.
+    """
+    table, schema = f"{spec.name}_quarantine", quarantine_schema(spec)
+    held = _flagged(st.read_stored(spark, store, table, schema), spec, rules, key_rule=True)
+    passing = staged(held.where(F.size("_reasons") == 0).select(spec.column_names), "released-rows")
+    unit = st.new_unit()
+    load_entity(passing, spec, store, on_invalid=None, unit=unit)
+    st.rewrite(spark, store, table, schema, lambda rows: _flagged(rows, spec, rules, key_rule=True).where(
+        F.size("_reasons") > 0).select(*spec.column_names, F.col("_reasons").alias("failed_rules"), st.UNIT))
+    return st.read_stored(spark, store, spec.name, spec.struct_type()).where(F.col(st.UNIT) == unit).drop(st.UNIT)

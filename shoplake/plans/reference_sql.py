@@ -557,3 +557,7 @@ FIRST_SEEN_PRODUCTS_QUERY = f"SELECT * FROM {FIRST_SEEN_PRODUCTS}"
 FIRST_SEEN_SHOPPERS_QUERY = f"SELECT * FROM {FIRST_SEEN_SHOPPERS}"
 GATED_LOAD_PURCHASES = f"SELECT * FROM {typed_orders(first_seen('purchases', _ACCEPTED_BATCHES))}"
 QUARANTINE_LOAD_SHOPPERS = f"SELECT * FROM {first_seen('shoppers', passes_all('shoppers'))}"
+_RELEASED = "(" + " AND ".join([full("email", r"[A-Za-z0-9._&%+-]+@[A-Za-z0-9.-]+\.(com|org|net)"),
+                                *[ok for name, ok in RULES["shoppers"] if name != "email"]]) + ")"
+RELEASE_QUARANTINE = f"""SELECT * FROM {first_seen('shoppers', f"{_RELEASED} AND NOT coalesce({passes_all('shoppers')}, FALSE)")}
+WHERE customer_id NOT IN (SELECT customer_id FROM ({QUARANTINE_LOAD_SHOPPERS}))"""

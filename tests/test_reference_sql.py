@@ -86,6 +86,7 @@ CASES = {
     "first_seen_shoppers": (catalog.first_seen_shoppers, ref.FIRST_SEEN_SHOPPERS_QUERY),
     "gated_load_purchases": (catalog.gated_load_purchases, ref.GATED_LOAD_PURCHASES),
     "quarantine_load_shoppers": (catalog.quarantine_load_shoppers, ref.QUARANTINE_LOAD_SHOPPERS),
+    "release_quarantine": (catalog.release_quarantine, ref.RELEASE_QUARANTINE),
 }
 
 
