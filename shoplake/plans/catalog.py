@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import store as st
 from shoplake.functions.rules import EMAIL_COMMON, shopper_rules
-from shoplake.plans import audits, customers, loads, nightly, orphans, quality, refresh, reports, sales
+from shoplake.operators import store as st
+from shoplake.plans import audits, customers, forecast, loads, nightly, orphans, quality, refresh, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.schema import ENTITIES, PRODUCTS, PURCHASES, SHOPPERS
 from shoplake.session import new_run_dir
@@ -149,6 +149,11 @@ def nightly_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.ranked_sales(files, f"{run}/store", f"{run}/reports")
 
 
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each category's monthly units for the last quarter of 2024, next to what was ordered."""
+    return forecast.category_demand_forecast(RetailData(spark, data_dir))
+
+
 # --- reports -----------------------------------------------------------------
 
 def top_orders_by_value(spark, data_dir):
