@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.rules import EMAIL_COMMON, shopper_rules
 from shoplake.operators import store as st
-from shoplake.plans import audits, customers, forecast, loads, nightly, orphans, quality, refresh, reports, sales
+from shoplake.plans import audits, baskets, customers, forecast, loads, nightly, orphans, quality, refresh, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.schema import ENTITIES, PRODUCTS, PURCHASES, SHOPPERS
 from shoplake.session import new_run_dir
@@ -378,3 +378,9 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each customer's record with the time in which it was current."""
     return customers.shopper_history(Tables(spark, data_dir).shoppers)
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five other products that most of its buyers also bought."""
+    data = _data(spark, data_dir)
+    return baskets.also_bought(data.orders, data.products)

@@ -190,6 +190,15 @@ SELECT p.product_id, p.product_name, CAST(sum(o.quantity) AS BIGINT) AS quantity
 FROM o JOIN p ON o.product_id = p.product_id GROUP BY ALL
 ORDER BY quantity_sold DESC NULLS LAST, product_id""")
 
+ALSO_BOUGHT_PRODUCTS = with_stored("""
+SELECT a.product_id, CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INT) AS position,
+  b.product_id AS other_product_id, count(*) AS common_buyers, count(*) / any_value(a.buyers) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
+      FROM (SELECT DISTINCT product_id, customer_id FROM o WHERE customer_id IS NOT NULL AND product_id IN (SELECT product_id FROM p))) a
+JOIN (SELECT DISTINCT product_id, customer_id FROM o WHERE product_id IN (SELECT product_id FROM p)) b
+  ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id QUALIFY position <= 5""")
+
 CATEGORY_SALES = with_stored("""
 SELECT k.category_id, k.category_name, count(o.quantity) AS total_sold_unit
 FROM o JOIN p ON o.product_id = p.product_id JOIN categories k ON p.category_id = k.category_id

@@ -18,6 +18,7 @@ CASES = {
     "top_products_by_revenue": (catalog.top_products_by_revenue, ref.TOP_PRODUCTS_BY_REVENUE),
     "top_rated_products": (catalog.top_rated_products, ref.TOP_RATED_PRODUCTS),
     "product_sales_rank": (catalog.product_sales_rank, ref.PRODUCT_SALES_RANK),
+    "also_bought_products": (catalog.also_bought_products, ref.ALSO_BOUGHT_PRODUCTS),
     "category_sales": (catalog.category_sales, ref.CATEGORY_SALES),
     "category_units": (catalog.category_units, ref.CATEGORY_UNITS),
     "parent_category_units": (catalog.parent_category_units, ref.PARENT_CATEGORY_UNITS),
