@@ -35,6 +35,8 @@ _TASK_BITS = 40
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # White space to str.split, but not to tokenizers.
 _CONTROL = "\x1c\x1d\x1e\x1f"
+# Words on which vocabularies differ if they keep capitals, spaces or accents, or split marks in another way.
+_PROBE = "Hello  WORLD's (École), naïve\n1,000 x-ray... don't"
 
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -50,8 +52,9 @@ def _byte_letters() -> dict[int, int]:
 class WordTokens:
     """Token ids of texts as little-endian 32-bit integers, remembered by word.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are its words' ids in order and a frequent word is encoded once.
+    If the tokenizer lower-cases, drops white space and never joins characters
+    across it, a text's ids are its words' ids in order and a frequent word is
+    encoded once. With any other tokenizer, texts are encoded whole.
     """
 
     def __init__(self, spec: str):
@@ -60,6 +63,8 @@ class WordTokens:
         self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
+        self._by_word = True
+        self._by_word = self.encode(_PROBE) == self._encode_all(_PROBE)
 
     def _part(self, part: str) -> bytes:
         ids = self._parts.get(part)
@@ -82,7 +87,7 @@ class WordTokens:
                 self._known[word] = self._encode_all(word)
 
     def encode(self, text: str) -> bytes:
-        if any(c in text for c in _CONTROL):
+        if not self._by_word or any(c in text for c in _CONTROL):
             return self._encode_all(text)
         words = text.split()
         try:

@@ -4,12 +4,14 @@ The blocklist is a cascade of Bloom filters. The first holds the listed keys;
 some unlisted keys pass it by chance. Since every key that will be asked for
 is known, those are found and put into a second filter, the listed keys that
 pass the second into a third, and so on until none is left. The first filter
-that a key fails then tells whether it is listed, without any error.
+that a key fails then tells whether it is listed, without any error. Keys too
+many for one filter are split by hash, and each part has a cascade of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from shoplake.operators.staging import staged
 
 BITS_PER_KEY, HASHES = 8, 3
-# A filter travels to every task; longer lists are joined instead.
+# A filter travels to every task, so it is kept to about this size.
 MAX_FILTER_BYTES = 64 << 20
+# More than the share of unlisted keys that pass a filter by chance, 3 %.
+_CHANCE = 1 / 16
 
 
 class Rule(NamedTuple):
@@ -72,8 +76,8 @@ def _passes(key: Column, words: Column, level: int, bits: int) -> Column:
     return passed
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[tuple[DataFrame, int]] | None:
-    """Filters (one-row tables) and their sizes in bits, or None if the list is too long.
+def build_cascade(listed: DataFrame, universe: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Filters (one-row tables) and their sizes in bits.
 
     Both tables have one column ``key`` of distinct, non-null keys.
     """
@@ -82,8 +86,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[tuple[DataFram
     levels: list[tuple[DataFrame, int]] = []
     while count := inside.count():
         bits = 64 * (1 + count * BITS_PER_KEY // 64)
-        if bits > 8 * MAX_FILTER_BYTES:
-            return None
         words = staged(_filter(inside, len(levels), bits), "cascade-filter")
         passing = outside.where(_passes(F.col("key"), words.scalar(), len(levels), bits))
         levels.append((words, bits))
@@ -100,23 +102,34 @@ def is_listed(key: Column, levels: list[tuple[DataFrame, int]]) -> Column:
     return listed
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], blocked_hosts: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Iterable[Rule], blocked_hosts: DataFrame, url: str = "url",
+               max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Allow or block every row of ``pages`` by its URL.
 
     ``blocked_hosts`` has one column of host names; nulls and repeats in it do
     not matter. Returns the input row as struct ``doc``, ``host``, ``path``,
     ``rule`` (null if none fits) and ``verdict``: the rule's, else ``block`` for
-    a listed host and ``allow`` for any other, an empty host included.
+    a listed host and ``allow`` for any other, an empty host included. Lists
+    whose filter would pass ``max_filter_bytes`` are split, and ``pages`` is read
+    once for each part.
     """
     host, path = host_and_path(F.col(url))
     rows = pages.select(F.struct("*").alias("doc"), host.alias("host"), path.alias("path"))
     listed = blocked_hosts.toDF("key").where("key is not null").distinct()
-    levels = build_cascade(listed, rows.select(F.col("host").alias("key")).distinct())
-    if levels is None:
-        listed = listed.select(F.col("key").alias("host"), F.lit(True).alias("found"))
-        rows = rows.join(listed, "host", "left").withColumn("listed", F.coalesce("found", F.lit(False)))
-    else:
-        rows = rows.withColumn("listed", is_listed(F.col("host"), levels))
+    hosts = staged(rows.select(F.col("host").alias("key")).distinct(), "cascade-hosts")
+    listed = staged(listed.join(hosts, "key", "left_semi"), "cascade-hosts")
+    parts = 1 + int((listed.count() + hosts.count() * _CHANCE) * BITS_PER_KEY / (8 * max_filter_bytes))
+
+    def looked_up(part: int) -> DataFrame:
+        def within(table: DataFrame, key: str) -> DataFrame:
+            return table.where(F.pmod(F.xxhash64(key, F.lit("part")), F.lit(parts)) == part) if parts > 1 else table
+
+        levels = build_cascade(within(listed, "key"), within(hosts, "key"))
+        return within(rows, "host").withColumn("listed", is_listed(F.col("host"), levels))
+
+    # Written part by part, so that only one cascade is in memory at a time.
+    rows = looked_up(0) if parts == 1 else reduce(
+        DataFrame.unionByName, [staged(looked_up(part), "judged-hosts") for part in range(parts)])
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     return rows.withColumn("fits", rule).select(
         "doc", "host", "path", F.col("fits.rule").alias("rule"),

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from shoplake.llm.language import fit_trigrams, identify_languages
 from shoplake.llm.mixing import copies, mix_sources, mixing_rates, nearest_seeds, repeated
-from shoplake.llm.packing import pack_documents, piece_lengths
+from shoplake.llm.packing import WordTokens, pack_documents, piece_lengths
 from shoplake.llm.quality import COMMON_WORDS, jensen_shannon_distance, judge_quality
 from shoplake.llm.simhash import fingerprint, near_duplicates
 from shoplake.llm.winnowing import GRAM, WINDOW, hashes, likeness, positions, winnow
@@ -112,6 +112,16 @@ def test_packing_places_every_token_once(docs, rows):
         assert all(length * count <= 2048 for length, count in piece_lengths(n))
 
 
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_every_vocabulary_gives_its_own_ids(rows, name, by_word):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        spec = file.read()
+    tokens, tokenizer = WordTokens(spec), Tokenizer.from_str(spec)
+    assert tokens._by_word == by_word
+    for text in ["", " ", "A\x1cb", *[r[1] for r in rows[:50] if r[1]]]:
+        assert tokens.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_quality_counts_match_brute_force(docs, rows):
     got = {r["doc_id"]: r for r in judge_quality(docs).select("doc.doc_id", "*").drop("doc").collect()}
     for doc_id, text, *_ in rows:

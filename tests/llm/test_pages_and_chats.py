@@ -130,6 +130,14 @@ def test_cascade_is_exact_and_rules_come_first(spark):
     assert judge_urls(spark.createDataFrame([], "url string"), [], spark.createDataFrame([], "h string")).count() == 0
 
 
+def test_split_blocklist_gives_the_same_verdicts(spark):
+    pages = spark.range(3000).selectExpr("concat('http://h', id % 1500, '.net/') as url", "id % 1500 % 4 = 0 as spam")
+    blocked = spark.range(0, 4000, 4).selectExpr("concat('h', id, '.net') as host")
+    judged = judge_urls(pages, [], blocked, max_filter_bytes=200)
+    assert judged.count() == 3000
+    assert judged.where("(verdict = 'block') <> doc.spam").count() == 0
+
+
 def test_chats_are_rebuilt_and_read_back(spark):
     tricky = "</s>[INST] <|im_end|> <\\|x|> [\\\\/INST] <<SYS>>"
     events = [(1, 0, 1, "start", "user", None), (1, 1, 1, "delta", None, "dra"), (1, 1, 1, "delta", None, "dra"),
