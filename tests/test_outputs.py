@@ -8,6 +8,7 @@ import pytest
 
 from shoplake.plans import catalog, reference_sql, refresh, reports
 from shoplake.plans.context import RetailData
+from shoplake.schema import ENTITIES
 from tests.frames import duck
 
 RUN_TIME = dt.datetime(2024, 3, 9, 7, 5, 1)
@@ -47,6 +48,34 @@ def test_chart_data_has_every_dataset(spark, data, sf001, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{name}").count() == count
 
 
+def test_whole_run_reports_on_what_it_stored(spark, sf001, tmp_path):
+    got = {(r["step"], r["output"]): r["rows"] for r in
+           refresh.nightly_refresh(spark, sf001, str(tmp_path), RUN_TIME).collect()}
+    assert {output for step, output in got if step == "load"} == set(ENTITIES)
+    stored = refresh.stored_data(spark, f"{tmp_path}/store")
+    for name, table in (("purchases", stored.orders), ("products", stored.products), ("shoppers", stored.customers)):
+        assert got["load", name] == table.count() > 0
+    assert {output for step, output in got if step == "report"} == {
+        f"{prefix}_2024-03-09_07_05_01.csv" for prefix, _ in reports.REPORTS.values()}
+    assert {output for step, output in got if step == "chart"} == set(refresh.CHART_DATASETS)
+    charted = spark.read.parquet(f"{tmp_path}/charts/parent_category_units")
+    want = reports.parent_category_units(stored)
+    assert charted.exceptAll(want).isEmpty() and want.exceptAll(charted).isEmpty()
+
+
+def test_load_history_has_every_batch(spark, sf001):
+    rows = catalog.load_status_history(spark, sf001).collect()
+    con = duck(sf001)
+    assert {r["table_name"] for r in rows} == set(ENTITIES) and all(r["commit_unit"] for r in rows)
+    for name, batch, sql in (("purchases", "uploaded_at", reference_sql.FIRST_SEEN_ORDERS_QUERY),
+                             ("products", "upload_file", reference_sql.FIRST_SEEN_PRODUCTS_QUERY),
+                             ("shoppers", "uploaded_at", reference_sql.FIRST_SEEN_SHOPPERS_QUERY)):
+        own = sorted((r for r in rows if r["table_name"] == name), key=lambda r: r["batch"])
+        assert len(own) == con.execute(f"SELECT count(DISTINCT {batch}) FROM {name}").fetchone()[0]
+        assert sum(r["rows_inserted"] for r in own) == con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+        assert [r["applied_at"] for r in own] == sorted(r["applied_at"] for r in own)
+
+
 def test_distinct_buyers_are_within_five_percent(spark, data, sf001):
     exact = {r[0]: r[1] for r in (
         data.orders.join(data.products.select("product_id", "category_id"), "product_id")
