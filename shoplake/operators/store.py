@@ -8,6 +8,9 @@ Layout under a store folder:
 * ``<store>/_log/<table>/``: one row per applied batch with its unit, the
   attempt that holds its rows and their number, appended only after those rows
   are committed.
+* ``<store>/_keys/<table>/key_part=<n>/``: the keys of loaded rows, dealt by
+  hash.  A load looks up its own keys in the parts they fall in and leaves the
+  others, and the table itself, unread.
 
 Every load is a unit of its own, so it adds to what earlier loads stored. Only
 a stream that runs a micro-batch again reuses that micro-batch's unit.
@@ -23,15 +26,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from shoplake.operators.staging import side_by_side
+
 UNIT = "load_unit"
 ATTEMPT = "attempt"
-LOG_SCHEMA = "load_unit string, batch string, attempt string, logged_at timestamp, rows_inserted bigint"
+KEYED = "keyed"
+KEY_PART = "key_part"
+# Part of the layout: a key must always fall in the same part.
+KEY_PARTS = 256
+LOG_SCHEMA = ("load_unit string, batch string, attempt string, logged_at timestamp, rows_inserted bigint, "
+              "keyed boolean")
 
 
 def table_path(store: str, table: str) -> str:
@@ -46,6 +57,15 @@ def log_path(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/_log/{table}"
 
 
+def keys_path(store: str, table: str) -> str:
+    return f"{store.rstrip('/')}/_keys/{table}"
+
+
+def key_part(key: str) -> Column:
+    """The part of the key files, from 0 to ``KEY_PARTS`` - 1, that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -73,10 +93,11 @@ def applied_batches(spark: SparkSession, store: str, table: str) -> DataFrame:
 
 
 def committed(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """(load_unit, attempt): the latest logged attempt of every unit."""
+    """(load_unit, attempt, keyed): the latest logged attempt of every unit, and whether its keys have files."""
     log = _read_or_empty(spark, log_path(store, table), StructType.fromDDL(LOG_SCHEMA))
     return (log.where(F.col(ATTEMPT).isNotNull()).groupBy(UNIT)
-            .agg(F.max_by(ATTEMPT, F.struct("logged_at", ATTEMPT)).alias(ATTEMPT)))
+            .agg(F.max_by(F.struct(ATTEMPT, KEYED), F.struct("logged_at", ATTEMPT)).alias("latest"))
+            .select(UNIT, f"latest.{ATTEMPT}", F.coalesce(f"latest.{KEYED}", F.lit(False)).alias(KEYED)))
 
 
 def read_stored(spark: SparkSession, store: str, table: str, schema: StructType | None = None,
@@ -96,20 +117,52 @@ def read_stored(spark: SparkSession, store: str, table: str, schema: StructType
     return rows.join(units, [UNIT, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
-def write_rows(rows: DataFrame, store: str, table: str, unit: str) -> str:
-    """Write ``rows`` as a new attempt of commit unit ``unit``; returns the attempt id."""
+def stored_keys(spark: SparkSession, store: str, table: str, schema: StructType, key: str,
+                parts: Sequence[int], exclude_unit: str | None = None) -> DataFrame:
+    """The stored keys that fall in ``parts``, optionally without those of one unit.
+
+    Units written without key files are read from the table, so other keys of
+    theirs may be among the result.
+    """
+    units = committed(spark, store, table)
+    if exclude_unit is not None:
+        units = units.where(F.col(UNIT) != exclude_unit)
+    columns = StructType([schema[key]]).add(UNIT, "string").add(ATTEMPT, "string")
+    if parts:
+        chosen = ",".join(str(part) for part in sorted(parts))
+        keys = _read_or_empty(spark, f"{keys_path(store, table)}/{KEY_PART}={{{chosen}}}", columns)
+    else:
+        keys = spark.createDataFrame([], columns)
+    if not units.where(~F.col(KEYED)).isEmpty():
+        rows = _read_or_empty(spark, table_path(store, table), columns)
+        keys = keys.unionByName(rows.join(units.where(~F.col(KEYED)), [UNIT, ATTEMPT], "left_semi"))
+    return keys.join(units, [UNIT, ATTEMPT], "left_semi").select(key)
+
+
+def write_keys(rows: DataFrame, store: str, table: str, key: str) -> None:
+    """Write the key files of ``rows``, which name their unit and attempt."""
+    (rows.select(key, UNIT, ATTEMPT).withColumn(KEY_PART, key_part(key)).hint("rebalance", F.col(KEY_PART))
+     .write.mode("append").partitionBy(KEY_PART).parquet(keys_path(store, table)))
+
+
+def write_rows(rows: DataFrame, store: str, table: str, unit: str, key: str | None = None) -> str:
+    """Write ``rows`` as a new attempt of commit unit ``unit``; returns the attempt id.
+
+    With a ``key`` column, its key files are written as well, which reads ``rows`` twice.
+    """
     attempt = "a" + uuid.uuid4().hex
-    (rows.withColumn(UNIT, F.lit(unit)).withColumn(ATTEMPT, F.lit(attempt))
-     .write.mode("append")
-     .partitionBy(UNIT, ATTEMPT)
-     .parquet(table_path(store, table)))
+    rows = rows.withColumn(UNIT, F.lit(unit)).withColumn(ATTEMPT, F.lit(attempt))
+    steps = [partial(rows.write.mode("append").partitionBy(UNIT, ATTEMPT).parquet, table_path(store, table))]
+    if key is not None:
+        steps.append(partial(write_keys, rows, store, table, key))
+    side_by_side(steps)
     return attempt
 
 
 def log_unit(spark: SparkSession, store: str, table: str, unit: str,
-             batches: Sequence[str] | DataFrame, attempt: str) -> None:
+             batches: Sequence[str] | DataFrame, attempt: str, keyed: bool = False) -> None:
     """Record ``unit``, the batches it applied and the attempt holding its
-    rows; called after those rows commit."""
+    rows; called after those rows, and their key files if ``keyed``, commit."""
     if isinstance(batches, DataFrame):
         counted = F.col("rows_inserted") if "rows_inserted" in batches.columns else F.lit(None)
         entries = batches.select(F.lit(unit).alias(UNIT), F.col(batches.columns[0]).cast("string").alias("batch"),
@@ -118,7 +171,7 @@ def log_unit(spark: SparkSession, store: str, table: str, unit: str,
         entries = spark.createDataFrame(
             [(unit, b, None) for b in batches] or [(unit, None, None)],
             "load_unit string, batch string, rows_inserted bigint")
-    (entries.withColumn(ATTEMPT, F.lit(attempt))
+    (entries.withColumn(ATTEMPT, F.lit(attempt)).withColumn(KEYED, F.lit(keyed))
      .withColumn("logged_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(log_path(store, table)))
 
@@ -130,15 +183,22 @@ def write_unit(rows: DataFrame, store: str, table: str, unit: str,
     log_unit(rows.sparkSession, store, table, unit, batches, attempt)
 
 
-def rewrite(spark: SparkSession, store: str, table: str, schema: StructType, change: Callable[[DataFrame], DataFrame]) -> None:
+def rewrite(spark: SparkSession, store: str, table: str, schema: StructType, change: Callable[[DataFrame], DataFrame],
+            key: str | None = None) -> None:
     """Replace a table's rows by ``change`` of them, which keeps ``load_unit``.
 
     Every unit gets a new attempt in one write. Readers see the old rows until all of it is logged.
+    ``key`` names the key column of a table that loads look keys up in.
     """
     attempt = "a" + uuid.uuid4().hex
     (change(read_stored(spark, store, table, schema)).withColumn(ATTEMPT, F.lit(attempt))
      .write.mode("append").partitionBy(UNIT, ATTEMPT).parquet(table_path(store, table)))
+    if key is not None:
+        columns = StructType([schema[key]]).add(UNIT, "string").add(ATTEMPT, "string")
+        written = _read_or_empty(spark, table_path(store, table), columns)
+        write_keys(written.where(F.col(ATTEMPT) == attempt), store, table, key)
     log = _read_or_empty(spark, log_path(store, table), StructType.fromDDL(LOG_SCHEMA))
     entries = log.join(committed(spark, store, table), [UNIT, ATTEMPT], "left_semi")
-    (entries.withColumn(ATTEMPT, F.lit(attempt)).withColumn("logged_at", F.current_timestamp())
+    (entries.withColumn(ATTEMPT, F.lit(attempt)).withColumn(KEYED, F.lit(key is not None))
+     .withColumn("logged_at", F.current_timestamp())
      .select(log.columns).coalesce(1).write.mode("append").parquet(log_path(store, table)))

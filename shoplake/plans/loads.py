@@ -14,6 +14,7 @@ actions are the writes of stored tables, quarantine and status.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from shoplake.functions.dates import iso_date
 from shoplake.functions.rules import Rule, rules_for
 from shoplake.operators import insert_only, store as st
-from shoplake.operators.staging import staged
+from shoplake.operators.staging import side_by_side, staged
 from shoplake.operators.validate import failed_rules, is_empty_row
 from shoplake.schema import PRODUCTS, PURCHASES, SHOPPERS, Entity
 from shoplake.session import ensure_checkpoint_dir
@@ -135,50 +136,56 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
     base = _flagged(df, spec, rules, key_rule=on_invalid is not None)
     replayed, unit = unit, unit or st.new_unit()
 
-    failing = ~F.col("_empty") & (F.size("_reasons") > 0)
+    # One pass counts the rows of every batch. Status, gate, log and key lookup follow from these few rows.
+    filled, failing = ~F.col("_empty"), ~F.col("_empty") & (F.size("_reasons") > 0)
+    # The bits of the masks are the parts of the key files that the batch's keys fall in.
+    part = st.key_part(spec.key)
+    masks = [f"_parts{i}" for i in range(st.KEY_PARTS // 64)]
+    found = staged(base.groupBy(*status_by, BATCH_ID).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("_empty")).alias("rows_empty"),
+        F.count_if(filled & F.col(spec.key).isNull()).alias("_keyless"),
+        F.count_if(failing).alias("_failing"),
+        *[F.bit_or(F.when(F.col(spec.key).isNotNull() & part.between(64 * i, 64 * i + 63),
+                          F.call_function("shiftleft", F.lit(1).cast("bigint"), part % 64))).alias(mask)
+          for i, mask in enumerate(masks)]), "upload-counts")
+
+    accepted = filled & (F.size("_reasons") == 0)
+    rejected = quarantined = F.lit(0)
+    candidates = base.where(filled & F.col(spec.key).isNotNull() if on_invalid is None else accepted)
     if on_invalid == "reject_batch":
-        verdict = (base.where(~F.col("_empty")).groupBy(BATCH_ID)
-                   .agg(F.bool_and(F.size("_reasons") == 0).alias("_accepted")))
-        base_v = base.join(verdict, BATCH_ID, "left").withColumn(
-            "_accepted", F.coalesce("_accepted", F.lit(True)))
-        rejected = ~F.col("_empty") & ~F.col("_accepted")
-        candidates = base_v.where(~F.col("_empty") & F.col("_accepted"))
-        quarantined = F.lit(False)
+        refused = found.groupBy(BATCH_ID).agg(F.sum("_failing").alias("_failed")).where("_failed > 0").select(
+            BATCH_ID, F.lit(True).alias("_refused"))
+        candidates = candidates.join(refused, BATCH_ID, "left_anti")
+        found = found.join(refused, BATCH_ID, "left")
+        rejected = F.when(F.col("_refused"), F.col("rows_read") - F.col("rows_empty")).otherwise(0)
     elif on_invalid == "quarantine":
-        base_v = base
-        rejected = F.lit(False)
-        quarantined = failing
-        candidates = base_v.where(~F.col("_empty") & (F.size("_reasons") == 0))
-    else:
-        base_v = base
-        rejected = F.lit(False)
-        quarantined = F.lit(False)
-        candidates = base_v.where(~F.col("_empty") & F.col(spec.key).isNotNull())
+        quarantined = F.col("_failing")
 
-    stored_schema = spec.struct_type()
-    stored = st.read_stored(spark, store, table, stored_schema, exclude_unit=replayed)
+    touched = found.agg(*[F.bit_or(mask) for mask in masks]).first()
+    parts = [64 * i + bit for i, mask in enumerate(touched) for bit in range(64) if (mask or 0) >> bit & 1]
     # One row per key and batch, written once: the status, the rows and the log read it.
     plan = staged(insert_only.plan_load(
         candidates, spec.key, spec.business_columns, spec.batch_by,
         carry=spec.upload_columns, file_col=file_split(spec),
-        stored_keys=stored.select(spec.key)), "load-plan")
-
-    counts = base_v.groupBy(*status_by).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_empty")).alias("rows_empty"),
-        F.count_if(~F.col("_empty") & F.col(spec.key).isNull()
-                   & F.lit(on_invalid is None)).alias("rows_null_key"),
-        F.count_if(rejected).alias("rows_rejected"),
-        F.count_if(quarantined).alias("rows_quarantined"),
+        stored_keys=st.stored_keys(spark, store, table, spec.struct_type(), spec.key, parts, exclude_unit=replayed)),
+        "load-plan")
+
+    counts = found.groupBy(*status_by).agg(
+        F.sum("rows_read").alias("rows_read"),
+        F.sum("rows_empty").alias("rows_empty"),
+        F.sum(F.col("_keyless") if on_invalid is None else F.lit(0)).alias("rows_null_key"),
+        F.sum(rejected).alias("rows_rejected"),
+        F.sum(quarantined).alias("rows_quarantined"),
     )
     if status_by:
         classes = insert_only.class_counts(_with_file(plan, spec), status_by)
         status = counts.join(classes, list(status_by), "left")
     else:
         status = counts.crossJoin(insert_only.class_counts(plan))
-    status = status.na.fill(0).select(
-        *status_by, "rows_read", "rows_empty", "rows_null_key", "rows_rejected",
-        "rows_quarantined", "rows_conflicting", "rows_existing", "rows_repeated", "rows_inserted")
+    status = status.na.fill(0).select(*status_by, *[F.col(c).cast("bigint").alias(c) for c in (
+        "rows_read", "rows_empty", "rows_null_key", "rows_rejected", "rows_quarantined",
+        "rows_conflicting", "rows_existing", "rows_repeated", "rows_inserted")])
     # The status describes the store as it was before this run: pin it before writing.
     ensure_checkpoint_dir(spark)
     status = status.checkpoint(eager=True)
@@ -189,17 +196,19 @@ def load_entity(df: DataFrame, spec: Entity, store: str, *,
     logged = st.applied_batches(spark, store, table).select(
         F.col("batch").alias(BATCH_ID), F.lit(True).alias("_logged"))
     batches = staged(
-        base.select(BATCH_ID).distinct().join(inserted, BATCH_ID, "left").join(logged, BATCH_ID, "left")
+        found.select(BATCH_ID).distinct().join(inserted, BATCH_ID, "left").join(logged, BATCH_ID, "left")
         .where(F.col("_logged").isNull() | (F.col("rows_inserted") > 0) | F.lit(replayed is not None))
         .select(BATCH_ID, F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted")), "load-batches")
     if batches.isEmpty():
         return status
+    writes = [partial(st.write_rows, insert_only.stored_rows(plan).select(spec.column_names), store, table, unit, spec.key)]
     if on_invalid == "quarantine":
         failed = base.where(failing).select(*spec.column_names, F.col("_reasons").alias("failed_rules"))
-        quarantine = st.write_rows(failed, store, f"{table}_quarantine", unit)
-        st.log_unit(spark, store, f"{table}_quarantine", unit, batches.select(BATCH_ID), quarantine)
-    st.log_unit(spark, store, table, unit, batches,
-                st.write_rows(insert_only.stored_rows(plan).select(spec.column_names), store, table, unit))
+        writes.append(partial(st.write_rows, failed, store, f"{table}_quarantine", unit))
+    attempt, *quarantine = side_by_side(writes)
+    for held in quarantine:
+        st.log_unit(spark, store, f"{table}_quarantine", unit, batches.select(BATCH_ID), held)
+    st.log_unit(spark, store, table, unit, batches, attempt, keyed=True)
     return status
 
 

@@ -165,3 +165,23 @@ def test_resume_overwrites_unlogged_partial_write(spark, tmp_path):
     loads.resume_load(df, PURCHASES, store)
     got = st.read_stored(spark, store, "purchases", PURCHASES.struct_type()).drop(st.UNIT)
     assert {r[0]: tuple(r) for r in got.collect()} == want
+
+
+def test_a_load_looks_up_its_keys_in_their_parts_alone(spark, tmp_path):
+    from shoplake.operators import store as st
+    ts, store = dt.datetime(2024, 1, 1), str(tmp_path / "store")
+    order = lambda key, file, quantity=1: (key, quantity, "2024-01-01", 5, "P1", file, ts)
+    frame = lambda rows: spark.createDataFrame(rows, PURCHASES.struct_type())
+    loads.load_entity(frame([order(k, "f1") for k in range(2000)]), PURCHASES, store, on_invalid=None)
+    part = frame([order(7, "f2")]).select(st.key_part("order_id")).first()[0]
+    keys = st.stored_keys(spark, store, "purchases", PURCHASES.struct_type(), "order_id", [part])
+    assert {f"/{st.KEY_PART}={part}/" in name for name in keys.inputFiles() if "/_keys/" in name} == {True}
+    assert 7 in {r[0] for r in keys.collect()} and keys.count() < 40
+    # Rows committed without key files, and rows that a correction left in place, count as stored too.
+    st.write_unit(frame([order(5000, "f2")]), store, "purchases", st.new_unit(), ["f2"])
+    again = loads.load_entity(frame([order(k, "f3", 2) for k in (7, 5000, 6000)]), PURCHASES, store, on_invalid=None).first()
+    assert (again["rows_existing"], again["rows_inserted"]) == (2, 1)
+    st.rewrite(spark, store, "purchases", PURCHASES.struct_type(), lambda rows: rows.where("order_id != 7"), "order_id")
+    last = loads.load_entity(frame([order(k, "f4", 3) for k in (7, 8, 5000, 6000)]), PURCHASES, store, on_invalid=None).first()
+    assert (last["rows_existing"], last["rows_inserted"]) == (3, 1)
+    assert stored(spark, store)[7] == order(7, "f4", 3)
