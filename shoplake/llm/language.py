@@ -48,6 +48,14 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
         yield ((gram * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int32)
 
 
+def _drawn_below(limits: dict[str, int]) -> Column:
+    """Whether a text's draw is at most the limit of its language."""
+    drawn = F.lit(False)
+    for language, limit in limits.items():
+        drawn = drawn | ((F.col("language") == language) & (F.col("draw") <= limit))
+    return drawn
+
+
 def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES,
                  per_language: int = SAMPLE_PER_LANGUAGE) -> np.ndarray:
     """Log probabilities per trigram bucket (rows) and language (columns).
@@ -60,13 +68,14 @@ def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES,
     counts = np.full((BUCKETS, len(languages)), 0.05)
     texts = labelled.where((F.length("text") > 0) & F.col("language").isin(*languages)).select(
         "text", "language", F.xxhash64("text").alias("draw"))
-    # The hash limit of each language is found on eight-byte draws; only texts below it are read out.
+    # Draws are spread evenly. So a share of their range that holds about twice the sample follows from the number
+    # of texts, and only the draws in it are ranked, however many texts there are.
+    sizes = texts.groupBy("language").agg(F.approx_count_distinct("draw")).collect()
+    ranges = {language: min(-(1 << 63) + (1 << 64) * (2 * per_language + 50) // max(n, 1), (1 << 63) - 1)
+              for language, n in sizes}
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    limits = dict(texts.select("language", "draw").distinct().withColumn("place", place)
+    limits = dict(texts.where(_drawn_below(ranges)).select("language", "draw").distinct().withColumn("place", place)
                   .where(F.col("place") <= per_language).groupBy("language").agg(F.max("draw")).collect())
-    drawn = F.lit(False)
-    for language, limit in limits.items():
-        drawn = drawn | ((F.col("language") == language) & (F.col("draw") <= limit))
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = {name: np.zeros(BUCKETS) for name in languages}
@@ -79,7 +88,7 @@ def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES,
             yield pd.DataFrame({"column": column, "bucket": seen, "n": total[name][seen]})
 
     # The sample is small, so two tasks count it however many hold a part of it.
-    sample = texts.where(drawn).dropDuplicates(["language", "draw"]).select("language", "text").repartition(2)
+    sample = texts.where(_drawn_below(limits)).dropDuplicates(["language", "draw"]).select("language", "text").repartition(2)
     for column, bucket, n in sample.mapInPandas(tally, "column long, bucket long, n double").collect():
         counts[bucket, column] += n
     table = np.log(counts / counts.sum(axis=0))

@@ -59,6 +59,16 @@ def test_languages_follow_text_then_other_evidence(spark, docs, rows):
     assert identify_languages(docs.limit(0), table, F.col("text"), F.col("lang"), F.col("lang"), F.col("lang")).count() == 0
 
 
+def test_the_sample_holds_the_lowest_hashes_of_each_language(spark):
+    texts = {lang: [f"{lang} sentence number {n * n}" for n in range(3000)] for lang in ("en", "fr")}
+    labelled = [(text, lang) for lang in texts for text in texts[lang] + texts[lang][:1] * 1500]
+    signed = lambda text: (xxhash.xxh64_intdigest(text, seed=42) + (1 << 63)) % (1 << 64)
+    lowest = [(text, lang) for lang in texts for text in sorted(texts[lang], key=signed)[:7]]
+    fitted = [fit_trigrams(spark.createDataFrame(rows, "text string, language string"), per_language=7)
+              for rows in (labelled, lowest)]
+    assert np.array_equal(*fitted)
+
+
 def test_mixing_reaches_targets_and_keeps_columns(spark, docs, rows):
     mixed = mix_sources(docs)
     got = mixed.select("doc.doc_id", "size", "rate", "copies", "source", "source_size", "target").collect()
