@@ -54,6 +54,14 @@ def test_fanout_and_order_grain(one_order):
     assert grain[0]["review_score"] == 4.0
 
 
+def test_order_rows_are_shuffled_once_before_they_meet_customers(spark):
+    # Two rows of one order and its bill, so that neither side is known to be small.
+    t = tables(spark, purchases=[(1, 2, "2024-01-02", 1, "P1", "o1", TS)] * 2, billings=[(5, 1)])
+    orders = RetailData(spark, tables=t).orders
+    plan = orders.join(t["billings"].hint("merge"), "order_id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_weighted_equals_plain_join(one_order):
     plain = sales.sales_wide(one_order).groupBy("category_name").agg({"sales_amount": "sum"})
     weighted = sales.revenue_by_category(sales.wide_facts(one_order))
