@@ -55,10 +55,14 @@ def exact_times(amount: Column, factor: Column, scale: int) -> Column:
     return (whole * factor).cast("decimal(37,8)") + (part * factor).cast("decimal(37,8)")
 
 
-def _order_side(data: RetailData) -> DataFrame:
-    """Stored orders of stored customers, with product and category attributes."""
-    o = data.orders.select("order_id", "customer_id", "quantity", "order_date",
-                           F.col("product_id").alias("o_product_id"))
+def _orders(data: RetailData) -> DataFrame:
+    """Stored orders, narrow: what is known by order and customer is joined before the product's texts."""
+    return data.orders.select("order_id", "customer_id", "quantity", "order_date",
+                              F.col("product_id").alias("o_product_id"))
+
+
+def _with_product(o: DataFrame, data: RetailData) -> DataFrame:
+    """``o`` with the attributes of the ordered product and its category."""
     p = data.products.select(F.col("product_id"), F.col("category_id").alias("p_category_id"),
                              "price", "brand", "product_name")
     c = data.categories.select(F.col("category_id").alias("c_category_id"), "category_name")
@@ -70,7 +74,7 @@ def sales_wide(data: RetailData) -> DataFrame:
     """The wide sales rows with promotion-adjusted revenue, fan-out kept."""
     cust = data.customers.select("customer_id")
     addr = data.addresses.select("customer_id", "city", "country")
-    x = cust.join(addr, "customer_id").join(_order_side(data), "customer_id")
+    x = cust.join(addr, "customer_id").join(_with_product(_orders(data), data), "customer_id")
     b = data.billings.select("billing_id", F.col("order_id").alias("b_order_id"))
     s = data.shipments.select(F.col("billing_id").alias("s_billing_id"), "shipment_status")
     sc = data.subcategories.select(F.col("category_id").alias("sc_category_id"), "sub_category_name")
@@ -127,13 +131,13 @@ def wide_facts(data: RetailData) -> DataFrame:
                                         F.count("review_score").alias("rev_n")))
     cust = data.customers.select("customer_id")
     addr = data.addresses.select("customer_id", "city", "country")
-    orders = (_order_side(data)
-              .join(bills, "order_id", "left")
-              .join(subs.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
-              .join(promos.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
+    orders = (_orders(data).join(bills, "order_id", "left")
               .join(cust, "customer_id", "left_semi")
-              .join(revs, "customer_id", "left"))
-    x = orders.join(addr, "customer_id")
+              .join(revs, "customer_id", "left")
+              .join(addr, "customer_id"))
+    x = (_with_product(orders, data)
+         .join(subs.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
+         .join(promos.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left"))
     bill_rows = _one(F.col("bill_rows"))
     n_subs, n_promos, n_revs = _one(F.col("subs")), _one(F.col("promos")), _one(F.col("revs"))
     mult = F.coalesce(F.col("mult_sum"), F.lit(1)).cast("decimal(15,4)")
@@ -165,12 +169,13 @@ def sales_order_grain(data: RetailData) -> DataFrame:
                     F.col("product_id").alias("r_product_id"))
            .agg(F.avg("review_score").alias("review_score")))
     cust = data.customers.select("customer_id")
-    x = (_order_side(data).join(cust, "customer_id", "left_semi").join(addr, "customer_id")
-         .join(bill, "order_id", "left")
-         .join(ship, "billing_id", "left")
-         .join(promo.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
+    shipped = bill.join(ship, "billing_id", "left").select("order_id", "s")
+    x = (_orders(data).join(shipped, "order_id", "left")
          .join(rev, (F.col("customer_id") == F.col("r_customer_id"))
-               & (F.col("o_product_id") == F.col("r_product_id")), "left"))
+               & (F.col("o_product_id") == F.col("r_product_id")), "left")
+         .join(cust, "customer_id", "left_semi").join(addr, "customer_id"))
+    x = _with_product(x, data).join(
+        promo.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
     return x.select(
         "order_id", "customer_id", F.col("a.city").alias("city"),
         F.col("a.country").alias("country"), "quantity",
