@@ -54,6 +54,15 @@ def test_fanout_and_order_grain(one_order):
     assert grain[0]["review_score"] == 4.0
 
 
+def test_orders_and_reviews_of_a_busy_customer_are_shared_out(spark):
+    orders = spark.range(60).select(F.col("id").alias("order_id"), F.when(F.col("id") < 40, 1).otherwise(F.col("id")).alias("customer_id"))
+    reviews = spark.range(30).select(F.when(F.col("id") < 25, 1).otherwise(50).alias("customer_id"), F.col("id").alias("review_score"))
+    shared = sales._with_reviews(orders, reviews, together=50)
+    plain = orders.join(reviews, "customer_id", "left")
+    columns = ["order_id", "customer_id", "review_score"]
+    assert sorted(map(str, shared.select(columns).collect())) == sorted(map(str, plain.select(columns).collect()))
+
+
 def test_order_rows_are_shuffled_once_before_they_meet_customers(spark):
     # Two rows of one order and its bill, so that neither side is known to be small.
     t = tables(spark, purchases=[(1, 2, "2024-01-02", 1, "P1", "o1", TS)] * 2, billings=[(5, 1)])
