@@ -22,6 +22,8 @@ from shoplake.operators.staging import staged
 SMALL_BASKET = 100
 # Products on each side of a block, and customers in each of its steps.
 BLOCK_PRODUCTS, BLOCK_CUSTOMERS = 2048, 256
+# Pairs of products that one task makes or counts, and products of a block whose counts travel in one row.
+PAIRS_TOGETHER, ROWS_LISTED = 1 << 20, 16
 
 
 def numbered(rows: DataFrame, key: str) -> DataFrame:
@@ -36,39 +38,48 @@ def numbered(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _best_partners(parts: Iterator[pd.DataFrame], most: int, side: int, width: int) -> Iterator[pd.DataFrame]:
-    """The ``most`` best partners of every product in each block; parts arrive ordered by block and customer group."""
+    """The ``most`` best partners of every product in each block; parts arrive ordered by block."""
 
     def matrix(cells: np.ndarray) -> np.ndarray:
         filled = np.zeros(side * width, np.float32)
         filled[cells] = 1
         return filled.reshape(side, width)
 
-    def best(block: tuple[int, int], common: np.ndarray) -> pd.DataFrame:
+    def best(block: tuple[int, int], listed: list[tuple], common: np.ndarray | None) -> pd.DataFrame:
+        # A block that only small baskets fill has few cells, so it never becomes a matrix.
+        if common is None:
+            cells, count = (np.concatenate(part) for part in zip(*listed))
+        else:
+            common = common.reshape(-1)
+            for some, counts in listed:
+                common[some] += counts
+            cells = np.flatnonzero(common)
+            count = common[cells]
+        product, other = cells // side, cells % side
         if block[0] == block[1]:
-            np.fill_diagonal(common, 0)
-        product, other = np.nonzero(common)
-        count = common[product, other]
+            apart = product != other
+            product, other, count = product[apart], other[apart], count[apart]
         order = np.lexsort((other, -count, product))
         product, other, count = product[order], other[order], count[order]
         kept = np.arange(len(product)) - np.searchsorted(product, product) < most
         return pd.DataFrame({"product": block[0] * side + product[kept], "other": block[1] * side + other[kept],
                              "common_buyers": count[kept]})
 
-    block, common, rows = None, None, None
+    block, listed, common = None, [], None
     for part in parts:
-        for a, b, group, is_column, cells, counts in part.itertuples(index=False):
+        for a, b, cells, columns, counts in part.itertuples(index=False):
             if (a, b) != block:
                 if block is not None:
-                    yield best(block, common)
-                block, common, rows = (a, b), np.zeros((side, side), np.int64), None
-            if group < 0:
-                common.reshape(-1)[cells] += counts
-            elif not is_column:
-                rows = group, cells
-            elif rows is not None and rows[0] == group:
-                common += (matrix(rows[1]) @ matrix(cells).T).astype(np.int64)
+                    yield best(block, listed, common)
+                block, listed, common = (a, b), [], None
+            if columns is None:
+                listed.append((cells, counts))
+            else:
+                if common is None:
+                    common = np.zeros((side, side), np.int64)
+                common += (matrix(cells) @ matrix(columns).T).astype(np.int64)
     if block is not None:
-        yield best(block, common)
+        yield best(block, listed, common)
 
 
 def also_bought(orders: DataFrame, products: DataFrame, most: int = 5, small_basket: int = SMALL_BASKET,
@@ -86,27 +97,27 @@ def also_bought(orders: DataFrame, products: DataFrame, most: int = 5, small_bas
     baskets = staged(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "basket-sizes")
     block, place = F.expr(f"product div {side}"), F.col("product") % side
 
-    small = bought.join(baskets.where(F.col("size") <= small_basket), "customer_id").select(
-        "customer_id", block.alias("a"), place.alias("row"))
+    # A few bytes of baskets make many pairs, so tasks are dealt by the pairs they make and not by their input.
+    few = baskets.where(F.col("size") <= small_basket)
+    tasks = (few.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0) // PAIRS_TOGETHER + 1
+    small = bought.join(few, "customer_id").select(
+        "customer_id", block.alias("a"), place.alias("row")).repartition(tasks, "customer_id")
     pairs = small.join(small.select("customer_id", F.col("a").alias("b"), F.col("row").alias("column")), "customer_id")
-    pairs = pairs.where("a <> b or row <> column").groupBy(
-        "a", "b", (F.col("row") * side + F.col("column")).cast("int").alias("cell")).agg(F.count(F.lit(1)).alias("n"))
-    paired = pairs.groupBy("a", "b").agg(F.collect_list(F.struct("cell", "n")).alias("found")).select(
-        "a", "b", F.lit(-1).cast("long").alias("group"), F.lit(False).alias("is_column"),
-        F.col("found.cell").alias("cells"), F.col("found.n").alias("counts"))
+    pairs = pairs.where("a <> b or row <> column").select(
+        "a", "b", F.expr(f"row div {ROWS_LISTED}").alias("rows"), (F.col("row") * side + F.col("column")).cast("int").alias("cell"))
+    counted = pairs.repartition(tasks, "a", "b", "rows").groupBy("a", "b", "rows", "cell").agg(F.count(F.lit(1)).alias("n"))
+    paired = counted.groupBy("a", "b", "rows").agg(F.collect_list(F.struct("cell", "n")).alias("found")).select(
+        "a", "b", F.col("found.cell").alias("cells"), F.lit(None).cast("array<int>").alias("columns"),
+        F.col("found.n").alias("counts"))
 
     large = numbered(baskets.where(F.col("size") > small_basket), "customer_id")
-    tiles = bought.join(large, "customer_id").groupBy(block.alias("block"), F.expr(f"number div {width}").alias("group")).agg(
+    tiles = bought.join(large, "customer_id").groupBy(block.alias("a"), F.expr(f"number div {width}").alias("group")).agg(
         F.collect_list((place * width + F.col("number") % width).cast("int")).alias("cells"))
     tiles = staged(tiles, "basket-tiles")
-    last = max(names.count() - 1, 0) // side
-    counts = F.array().cast("array<long>").alias("counts")
-    tiles = tiles.withColumn("every", F.explode(F.expr(f"sequence(0L, {last}L)")))
-    parts = paired.unionByName(tiles.select(F.col("block").alias("a"), F.col("every").alias("b"), "group",
-                                            F.lit(False).alias("is_column"), "cells", counts))
-    parts = parts.unionByName(tiles.select(F.col("every").alias("a"), F.col("block").alias("b"), "group",
-                                           F.lit(True).alias("is_column"), "cells", counts))
-    found = parts.repartition("a", "b").sortWithinPartitions("a", "b", "group", "is_column").mapInPandas(
+    # Two blocks of products have buyers in common only where both have a tile of the same customers.
+    multiplied = tiles.join(tiles.toDF("b", "group", "columns"), "group").select(
+        "a", "b", "cells", "columns", F.lit(None).cast("array<long>").alias("counts"))
+    found = paired.unionByName(multiplied).repartition("a", "b").sortWithinPartitions("a", "b").mapInPandas(
         lambda batches: _best_partners(batches, most, side, width), "product long, other long, common_buyers long")
 
     first = Window.partitionBy("product").orderBy(F.desc("common_buyers"), "other")

@@ -45,3 +45,13 @@ def test_numbers_follow_the_order_of_the_keys(spark):
     got = numbered(keys, "k").collect()
     assert [r["k"] for r in sorted(got, key=lambda r: r["number"])] == sorted({str(n) for n in range(700)})
     assert sorted(r["number"] for r in got) == list(range(700))
+
+
+def test_tasks_are_dealt_by_the_pairs_they_make(spark, monkeypatch):
+    monkeypatch.setattr("shoplake.plans.baskets.PAIRS_TOGETHER", 200)
+    rows = [(f"p{n}", customer) for customer in range(9) for n in range(customer, customer + 10)]
+    products = spark.createDataFrame([(f"p{n}",) for n in range(20)], "product_id string")
+    got = also_bought(spark.createDataFrame(rows, SALES), products, 3)
+    # 9 baskets of 10 products make 900 pairs.
+    assert "5), REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == by_pairs(rows, {f"p{n}" for n in range(20)}, 3)
