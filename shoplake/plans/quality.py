@@ -120,8 +120,10 @@ def conflicting_keys(tables: Tables) -> DataFrame:
         spec = entity(name)
         df = tables[name].where(F.col(spec.key).isNotNull())
         has_file = "upload_file" in spec.column_names
-        # Versions per key: distinct business tuples, counted after a
-        # map-side-combined aggregation on (key, tuple).
+        # Most keys come once and have one version. Only rows of repeated keys
+        # are sorted into versions: distinct business tuples.
+        repeated = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(spec.key)
+        df = df.join(repeated.hint("shuffle_hash"), spec.key, "left_semi")
         per_version = df.groupBy(spec.key, F.struct(*spec.business_columns).alias("_v")).agg(
             F.count(F.lit(1)).alias("n"),
             *([F.min("upload_file").alias("f0"), F.max("upload_file").alias("f1")] if has_file else []))
