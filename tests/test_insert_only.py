@@ -185,3 +185,14 @@ def test_a_load_looks_up_its_keys_in_their_parts_alone(spark, tmp_path):
     last = loads.load_entity(frame([order(k, "f4", 3) for k in (7, 8, 5000, 6000)]), PURCHASES, store, on_invalid=None).first()
     assert (last["rows_existing"], last["rows_inserted"]) == (3, 1)
     assert stored(spark, store)[7] == order(7, "f4", 3)
+
+
+def test_upload_columns_move_only_if_read(spark):
+    df = spark.createDataFrame([], PURCHASES.struct_type())
+    stored = loads.first_seen(df.repartition(2), PURCHASES)
+
+    def plan(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "upload_file" in plan(stored)
+    assert "min(struct(upload_file" not in plan(stored.select("order_id", "quantity"))
+    assert "struct(upload_file" in plan(stored.select("order_id", "upload_file"))
