@@ -173,7 +173,7 @@ class HarmonicPacker:
         self._open = {}
 
 
-def _frames(rows: Iterator[tuple], columns: list[str], most_bytes: int = 16 << 20) -> Iterator[pd.DataFrame]:
+def _frames(rows: Iterator[tuple], columns: list[str], most_bytes: int = 4 << 20) -> Iterator[pd.DataFrame]:
     """Rows as data frames of bounded size."""
     held, size = [], 0
     for row in rows:
