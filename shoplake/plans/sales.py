@@ -20,7 +20,8 @@ shuffle of orders instead of orders times the fan-out.
 Both grains produce the same *facts* columns, so every chart function below
 takes either:  customer_id, city, country, order_date, category_name,
 product_id, product_name, price, quantity, sales_amount, rows, review_sum,
-review_count.
+review_count, order_rows, order_amount.  The last two are what a row adds to the
+order-grain totals, so one pass over the wide facts compares both grains.
 """
 
 from __future__ import annotations
@@ -62,12 +63,16 @@ def _orders(data: RetailData) -> DataFrame:
 
 
 def _with_product(o: DataFrame, data: RetailData) -> DataFrame:
-    """``o`` with the attributes of the ordered product and its category."""
+    """``o`` with the attributes of the ordered product."""
     p = data.products.select(F.col("product_id"), F.col("category_id").alias("p_category_id"),
                              "price", "brand", "product_name")
+    return o.join(p, o.o_product_id == p.product_id, "left")
+
+
+def _with_category(x: DataFrame, data: RetailData) -> DataFrame:
+    """Rows that have a product with the name of its category."""
     c = data.categories.select(F.col("category_id").alias("c_category_id"), "category_name")
-    return (o.join(p, o.o_product_id == p.product_id, "left")
-            .join(c, F.col("p_category_id") == F.col("c_category_id"), "left"))
+    return x.join(c, F.col("p_category_id") == F.col("c_category_id"), "left")
 
 
 # Rows of a customer's orders and reviews that one task joins.
@@ -107,7 +112,7 @@ def sales_wide(data: RetailData) -> DataFrame:
     pr = data.promotions.select(F.col("category_id").alias("pr_category_id"), "promotion_price")
     shipped = b.join(s, "billing_id", "left").select("order_id", "shipment_status")
     x = _orders(data).join(shipped, "order_id", "left").join(cust, "customer_id").join(addr, "customer_id")
-    x = _with_product(x, data).join(pr, F.col("c_category_id") == F.col("pr_category_id"), "left").withColumn(
+    x = _with_category(_with_product(x, data), data).join(pr, F.col("c_category_id") == F.col("pr_category_id"), "left").withColumn(
         "sales_amount", sales_amount(F.col("price"), F.col("quantity"), F.col("promotion_price")))
     x = _with_reviews(staged(x, "sold-orders"), r).join(sc, F.col("c_category_id") == F.col("sc_category_id"), "left")
     return x.select(
@@ -140,6 +145,11 @@ def wide_facts(data: RetailData) -> DataFrame:
     sales_amount = price x quantity x (sum of multipliers, or 1) x the other factors
     review_sum / review_count = the sum and count of non-null review scores
                    over the same rows.
+    order_rows / order_amount = 1 and the order-grain revenue on the row of the
+                   customer's first address, 0 and null on the others.
+
+    Orders meet their bills, products and customers in this order: until the last
+    of these joins they are ids and numbers, and each join shuffles them once.
     """
     ship = data.shipments.groupBy("billing_id").agg(F.count(F.lit(1)).alias("ships"))
     bills = (data.billings.join(ship, "billing_id", "left")
@@ -148,18 +158,20 @@ def wide_facts(data: RetailData) -> DataFrame:
             .groupBy("category_id").agg(F.count(F.lit(1)).alias("subs")))
     promos = (data.promotions.where(F.col("category_id").isNotNull())
               .groupBy("category_id").agg(F.count(F.lit(1)).alias("promos"),
-                                          F.sum("promotion_price").alias("mult_sum")))
+                                          F.sum("promotion_price").alias("mult_sum"),
+                                          F.min("promotion_price").alias("mult_min")))
     revs = (data.reviews.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("revs"),
                                         F.sum("review_score").alias("rev_sum"),
                                         F.count("review_score").alias("rev_n")))
-    cust = data.customers.select("customer_id")
-    addr = data.addresses.select("customer_id", "city", "country")
-    orders = (_orders(data).join(bills, "order_id", "left")
-              .join(cust, "customer_id", "left_semi")
-              .join(revs, "customer_id", "left")
-              .join(addr, "customer_id"))
-    x = (_with_product(orders, data)
+    by_address = Window.partitionBy("customer_id").orderBy("address_id", "city", "country")
+    # Whether a customer is stored is asked of the addresses, of which there are fewer than orders.
+    buyers = (data.addresses.withColumn("first_address", F.row_number().over(by_address) == 1)
+              .select("customer_id", "city", "country", "first_address")
+              .join(data.customers.select("customer_id"), "customer_id", "left_semi")
+              .join(revs, "customer_id", "left"))
+    orders = _with_product(_orders(data).join(bills, "order_id", "left"), data).join(buyers, "customer_id")
+    x = (_with_category(orders, data)
          .join(subs.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
          .join(promos.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left"))
     bill_rows = _one(F.col("bill_rows"))
@@ -175,13 +187,17 @@ def wide_facts(data: RetailData) -> DataFrame:
         amount.alias("sales_amount"),
         (side * n_revs).cast("bigint").alias("rows"),
         (F.coalesce(F.col("rev_sum"), F.lit(0)) * side).cast("double").alias("review_sum"),
-        (F.coalesce(F.col("rev_n"), F.lit(0)) * side).cast("bigint").alias("review_count"))
+        (F.coalesce(F.col("rev_n"), F.lit(0)) * side).cast("bigint").alias("review_count"),
+        F.col("first_address").cast("bigint").alias("order_rows"),
+        F.when(F.col("first_address"), sales_amount(F.col("price"), F.col("quantity"), F.col("mult_min")))
+        .alias("order_amount"))
 
 
 def sales_order_grain(data: RetailData) -> DataFrame:
     """Each stored order of a stored customer with an address, counted once."""
     addr = (data.addresses.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.min(F.struct("address_id", "city", "country")).alias("a")))
+            .agg(F.min(F.struct("address_id", "city", "country")).alias("a"))
+            .join(data.customers.select("customer_id"), "customer_id", "left_semi"))
     bill = (data.billings.where(F.col("order_id").isNotNull()).groupBy("order_id")
             .agg(F.min("billing_id").alias("billing_id")))
     ship = (data.shipments.where(F.col("billing_id").isNotNull()).groupBy("billing_id")
@@ -192,13 +208,12 @@ def sales_order_grain(data: RetailData) -> DataFrame:
            .groupBy(F.col("customer_id").alias("r_customer_id"),
                     F.col("product_id").alias("r_product_id"))
            .agg(F.avg("review_score").alias("review_score")))
-    cust = data.customers.select("customer_id")
     shipped = bill.join(ship, "billing_id", "left").select("order_id", "s")
     x = (_orders(data).join(shipped, "order_id", "left")
          .join(rev, (F.col("customer_id") == F.col("r_customer_id"))
                & (F.col("o_product_id") == F.col("r_product_id")), "left")
-         .join(cust, "customer_id", "left_semi").join(addr, "customer_id"))
-    x = _with_product(x, data).join(
+         .join(addr, "customer_id"))
+    x = _with_category(_with_product(x, data), data).join(
         promo.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
     return x.select(
         "order_id", "customer_id", F.col("a.city").alias("city"),
@@ -216,7 +231,8 @@ def order_facts(data: RetailData) -> DataFrame:
         "product_name", "price", "quantity", "sales_amount",
         F.lit(1).cast("bigint").alias("rows"),
         F.col("review_score").alias("review_sum"),
-        F.when(F.col("review_score").isNotNull(), 1).otherwise(0).cast("bigint").alias("review_count"))
+        F.when(F.col("review_score").isNotNull(), 1).otherwise(0).cast("bigint").alias("review_count"),
+        F.lit(1).cast("bigint").alias("order_rows"), F.col("sales_amount").alias("order_amount"))
 
 
 def facts(data: RetailData, grain: str = "wide") -> DataFrame:
@@ -230,8 +246,21 @@ def facts(data: RetailData, grain: str = "wide") -> DataFrame:
 # ---------------------------------------------------------------------------
 # Chart datasets.  Each takes facts of either grain.
 
-def _total() -> Column:
-    return F.sum("sales_amount").cast(AMOUNT)
+def _total(amount: str = "sales_amount") -> Column:
+    return F.sum(amount).cast(AMOUNT)
+
+
+def summed(f: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts added up by country and city, and by order date and category name.
+
+    Every sales chart groups by columns of one of the two, so charts computed
+    together read these sums and the facts are computed once.
+    """
+    sums = staged(f.groupingSets([["country", "city"], ["order_date", "category_name"]],
+                                 "country", "city", "order_date", "category_name").agg(
+        F.grouping("country").alias("by_day"), *[F.sum(c).alias(c) for c in ("rows", "review_sum", "review_count", "order_rows")],
+        *[_total(c).alias(c) for c in ("sales_amount", "order_amount")]), "sales-sums")
+    return sums.where("by_day = 0"), sums.where("by_day = 1")
 
 
 def _with_mean(agg: DataFrame, value: str, name: str) -> DataFrame:
@@ -351,37 +380,26 @@ def product_revenue_after_promotion(f: DataFrame) -> DataFrame:
     return agg.orderBy(F.desc_nulls_last("net_amount"), F.asc("product_id"))
 
 
-def join_fanout_report(wide: DataFrame, order: DataFrame) -> DataFrame:
-    """Per category name: order-grain rows, wide rows and their ratio."""
-    u = (order.select("category_name", F.col("rows").alias("o"), F.lit(0).cast("bigint").alias("w"))
-         .unionByName(wide.select("category_name", F.lit(0).cast("bigint").alias("o"),
-                                  F.col("rows").alias("w"))))
-    agg = u.groupBy("category_name").agg(F.sum("o").cast("bigint").alias("orders"),
-                                         F.sum("w").cast("bigint").alias("wide_rows"))
+def join_fanout_report(f: DataFrame) -> DataFrame:
+    """Per category name: order-grain rows, wide rows and their ratio, from the wide facts."""
+    agg = f.groupBy("category_name").agg(F.sum("order_rows").cast("bigint").alias("orders"),
+                                         F.sum("rows").cast("bigint").alias("wide_rows"))
     return agg.withColumn("fanout", F.when(F.col("orders") != 0,
                                            F.col("wide_rows") / F.col("orders")).cast("double"))
 
 
-def sales_total_reconciliation(wide: DataFrame, order: DataFrame) -> DataFrame:
-    """One row: wide and order-grain totals, inflation, and whether charts agree.
-
-    The wide facts are summed once by everything the charts group by; the
-    charts then add up those sums.
-    """
-    wide = staged(wide.groupBy("category_name", "country", "city", "order_date").agg(
-        F.sum("rows").alias("rows"), _total().alias("sales_amount")), "sales-totals")
-    w = wide.agg(F.sum("rows").cast("bigint").alias("wide_rows"),
-                 _total().alias("wide_total"))
-    o = order.agg(F.sum("rows").cast("bigint").alias("order_rows"),
-                  _total().alias("order_total"))
+def sales_total_reconciliation(f: DataFrame) -> DataFrame:
+    """One row from the wide facts: the totals of both grains, inflation, and whether charts agree."""
+    places, days = summed(f)
+    x = days.agg(F.sum("rows").cast("bigint").alias("wide_rows"), _total().alias("wide_total"),
+                 F.sum("order_rows").cast("bigint").alias("order_rows"), _total("order_amount").alias("order_total"))
     charts = [
-        revenue_by_category(wide).agg(F.sum("sales_amount").alias("t")),
-        city_sales_bands(wide).agg(F.sum("sales_amount").alias("t")),
-        revenue_by_country(wide).agg(F.sum("total_sales_amount").alias("t")),
-        daily_category_revenue(wide).agg(F.sum("sales_amount").alias("t")),
-        monthly_revenue(wide).agg(F.sum("sales_amount").alias("t")),
+        revenue_by_category(days).agg(F.sum("sales_amount").alias("t")),
+        city_sales_bands(places).agg(F.sum("sales_amount").alias("t")),
+        revenue_by_country(places).agg(F.sum("total_sales_amount").alias("t")),
+        daily_category_revenue(days).agg(F.sum("sales_amount").alias("t")),
+        monthly_revenue(days).agg(F.sum("sales_amount").alias("t")),
     ]
-    x = w.crossJoin(o)
     for i, c in enumerate(charts):
         x = x.crossJoin(c.select(F.col("t").cast(AMOUNT).alias(f"t{i}")))
     agree = F.lit(True)

@@ -71,6 +71,39 @@ def test_order_rows_are_shuffled_once_before_they_meet_customers(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_one_pass_gives_the_totals_of_both_grains(spark):
+    # Made-up shop: two addresses and two bills, so that one order of 100 makes four wide rows.
+    data = RetailData(spark, tables=tables(
+        spark,
+        shoppers=[(1, "a@b.com", "A", "B", "044-07700000000", "1234567890123456", "c1", TS)],
+        addresses=[(10, "Leeds", "UK", "AB1 2CD", "1 Road", 1), (11, "York", "UK", "AB1 2CD", "2 Road", 1)],
+        products=[("P1", 7, "Book", "A book", Decimal("50"), "Acme", "2024-01-01", "p1")],
+        purchases=[(100, 2, "2024-01-02", 1, "P1", "o1", TS)], billings=[(5, 100), (6, 100)]))
+    got = sales.sales_total_reconciliation(sales.wide_facts(data)).first()
+    assert tuple(got) == (4, Decimal("400"), 1, Decimal("100"), 4.0, True)
+
+
+def test_orders_are_shuffled_by_their_id_only_to_load_them(spark):
+    t = tables(spark, purchases=[(1, 2, "2024-01-02", 1, "P1", "o1", TS)] * 2, billings=[(5, 1)], addresses=[(10, "Leeds", "UK", "AB1 2CD", "1 Road", 1)],
+               shoppers=[(1, "a@b.com", "A", "B", "044-07700000000", "1234567890123456", "c1", TS)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        charts = sales.monthly_revenue(sales.wide_facts(RetailData(spark, tables=t)))
+        plan = charts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One for the orders and one for their bills.
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+
+
+def test_charts_of_summed_facts_equal_those_of_the_facts(one_order):
+    facts = sales.wide_facts(one_order)
+    places, days = sales.summed(facts)
+    assert sales.revenue_by_country(places).collect() == sales.revenue_by_country(facts).collect()
+    assert sales.category_reviews_vs_sales(days).collect() == sales.category_reviews_vs_sales(facts).collect()
+
+
 def test_weighted_equals_plain_join(one_order):
     plain = sales.sales_wide(one_order).groupBy("category_name").agg({"sales_amount": "sum"})
     weighted = sales.revenue_by_category(sales.wide_facts(one_order))
