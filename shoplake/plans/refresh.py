@@ -9,7 +9,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.staging import staged
 from shoplake.plans import quality, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.plans.loads import load_entity
@@ -72,17 +71,18 @@ CHART_DATASETS = (
 
 
 def chart_datasets(data: RetailData, facts: DataFrame) -> dict[str, DataFrame]:
-    """Every chart dataset, the sales ones computed from the given facts."""
+    """Every chart dataset, the sales ones computed from the given facts in one pass over them."""
+    places, days = sales.summed(facts)
     return {
-        "revenue_by_category": sales.revenue_by_category(facts),
+        "revenue_by_category": sales.revenue_by_category(days),
         "parent_category_units": reports.parent_category_units(data),
-        "city_sales_stats": sales.city_sales_stats(facts),
-        "city_sales_bands": sales.city_sales_bands(facts),
-        "revenue_by_country": sales.revenue_by_country(facts),
-        "category_reviews_vs_sales": sales.category_reviews_vs_sales(facts),
-        "daily_category_revenue": sales.daily_category_revenue(facts),
-        "sales_trend": sales.sales_trend(facts),
-        "monthly_revenue": sales.monthly_revenue(facts),
+        "city_sales_stats": sales.city_sales_stats(places),
+        "city_sales_bands": sales.city_sales_bands(places),
+        "revenue_by_country": sales.revenue_by_country(places),
+        "category_reviews_vs_sales": sales.category_reviews_vs_sales(days),
+        "daily_category_revenue": sales.daily_category_revenue(days),
+        "sales_trend": sales.sales_trend(days),
+        "monthly_revenue": sales.monthly_revenue(days),
         "daily_category_units": reports.daily_category_units(data),
         "price_distribution": reports.price_distribution(data),
         "customers_per_city": reports.customers_per_city(data),
@@ -90,15 +90,10 @@ def chart_datasets(data: RetailData, facts: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_chart_data(data: RetailData, out_dir: str, grain: str = "wide") -> DataFrame:
-    """Write every chart dataset to ``<out_dir>/<dataset>``; one row per dataset.
-
-    The sales facts are written once, then every sales chart reads the columns
-    it needs of them.
-    """
+    """Write every chart dataset to ``<out_dir>/<dataset>``; one row per dataset."""
     spark = data.spark
-    facts = staged(sales.facts(data, grain), "sales-facts")
     counts = []
-    for name, df in chart_datasets(data, facts).items():
+    for name, df in chart_datasets(data, sales.facts(data, grain)).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).agg(

@@ -1,6 +1,6 @@
 """Sales reports over the stored tables.
 
-Every report pre-aggregates the order table to one row per product (or
+Reports by product or customer pre-aggregate the order table to one row per product (or
 customer) before joining the dimension tables, so the large side shuffles
 only partial aggregates and a best-selling product cannot skew a join.
 Every limit is a top-k with a full tie-break, so results are deterministic.
@@ -113,13 +113,14 @@ def parent_category_units(data: RetailData) -> DataFrame:
 
 
 def daily_category_units(data: RetailData) -> DataFrame:
-    """Units per order date and category, without fan-out, by date ascending."""
-    per = (data.orders.where(F.col("product_id").isNotNull())
-           .groupBy("order_date", "product_id").agg(F.sum("quantity").alias("units")))
-    j = (per.join(data.products.select("product_id", "category_id"), "product_id")
+    """Units per order date and category, without fan-out, by date ascending.
+
+    A product has few orders a day, so orders are added up only once their category is known.
+    """
+    j = (data.orders.select("order_date", "product_id", "quantity").join(data.products.select("product_id", "category_id"), "product_id")
          .join(data.categories.select("category_id", "category_name"), "category_id"))
     return (j.groupBy("order_date", "category_id", "category_name")
-            .agg(F.sum("units").cast("bigint").alias("units_sold"))
+            .agg(F.sum("quantity").cast("bigint").alias("units_sold"))
             .orderBy(F.asc_nulls_first("order_date"), F.asc("category_id")))
 
 
