@@ -187,6 +187,19 @@ def test_a_load_looks_up_its_keys_in_their_parts_alone(spark, tmp_path):
     assert stored(spark, store)[7] == order(7, "f4", 3)
 
 
+def test_a_load_writes_each_row_once_with_its_counts(spark, tmp_path):
+    from shoplake.operators import store as st
+    ts, store = dt.datetime(2024, 1, 1), str(tmp_path / "store")
+    order = lambda key, file, quantity=1: (key, quantity, "2024-01-01", 5, "P1", file, ts)
+    # Order 2 disagrees with itself, order 3 comes twice.
+    rows = [order(1, "f1"), order(2, "f1"), order(2, "f1", 9), order(3, "f1"), order(3, "f1")]
+    status = loads.load_entity(spark.createDataFrame(rows, PURCHASES.struct_type()), PURCHASES, store, on_invalid=None).first()
+    assert (status["rows_conflicting"], status["rows_repeated"], status["rows_inserted"]) == (2, 1, 2)
+    written = spark.read.parquet(st.table_path(store, "purchases"))
+    assert sorted((r["order_id"] or 0, r["n"]) for r in written.collect()) == [(0, 2), (1, 1), (3, 2)]
+    assert stored(spark, store) == {1: order(1, "f1"), 3: order(3, "f1")}
+
+
 def test_upload_columns_move_only_if_read(spark):
     df = spark.createDataFrame([], PURCHASES.struct_type())
     stored = loads.first_seen(df.repartition(2), PURCHASES)
