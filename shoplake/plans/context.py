@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.staging import staged
 from shoplake.plans import loads
+from shoplake.schema import SHOPPERS
 from shoplake.sources.tables import Tables
 
 
@@ -62,6 +63,13 @@ class RetailData:
             return self._get("customers", lambda: self.raw["shoppers"])
         return self._get("customers", lambda: loads.first_seen_shoppers(self.raw["shoppers"]))
 
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        """The ids of ``customers``."""
+        if self.loaded or "customers" in self._pinned:
+            return self.customers.select("customer_id")
+        return loads.first_seen_keys(self.raw["shoppers"], SHOPPERS)
+
     @cached_property
     def reviews(self) -> DataFrame:
         """Reviews with exact repeated rows counted once."""

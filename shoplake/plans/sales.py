@@ -10,22 +10,24 @@ Two grains of sales rows exist:
 * **order grain**: each stored order once, with one address, bill, shipment,
   the smallest multiplier and the buyer's mean review of the product.
 
-Aggregates over the wide rows do not build them.  ``wide_facts`` keeps one
-row per (order, address) and carries how many wide rows it stands for and
+Aggregates over the wide rows do not build them.  ``wide_facts`` has at most
+one row per order and place and carries how many wide rows it stands for and
 their summed revenue and review scores (eager aggregation: the one-to-many
 sides are reduced to counts and sums per join key first).  Summing those
 carried measures gives exactly what summing the wide rows gives, with a
 shuffle of orders instead of orders times the fan-out.
 
-Both grains produce the same *facts* columns, so every chart function below
-takes either:  customer_id, city, country, order_date, category_name,
-product_id, product_name, price, quantity, sales_amount, rows, review_sum,
-review_count, order_rows, order_amount.  The last two are what a row adds to the
-order-grain totals, so one pass over the wide facts compares both grains.
+Both grains produce the *facts* columns that the charts below read, so every
+chart function takes either:  city, country, order_date, category_name,
+sales_amount, rows, review_sum, review_count, order_rows, order_amount.  The last
+two are what a row adds to the order-grain totals, so one pass over the wide facts
+compares both grains.  The wide facts keep only the places and dates asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def sales_wide(data: RetailData) -> DataFrame:
     Rows multiply last: everything of an order, its revenue included, is known
     before its customer's reviews and then the category's subcategories repeat it.
     """
-    cust = data.customers.select("customer_id")
+    cust = data.customer_ids
     addr = data.addresses.select("customer_id", "city", "country")
     b = data.billings.select("billing_id", "order_id")
     s = data.shipments.select("billing_id", "shipment_status")
@@ -137,20 +139,22 @@ def seller_catalogue(data: RetailData) -> DataFrame:
     return x.select("category_name", "product_name", "seller_id", "review_score")
 
 
-def wide_facts(data: RetailData) -> DataFrame:
-    """One row per (order, address) standing for all its wide rows.
+def wide_facts(data: RetailData, by: Sequence[str] = ("country", "city", "order_date")) -> DataFrame:
+    """Sums of the wide rows by product and ``by``; where ``by`` has a date or place, a sum may come in parts.
 
-    rows         = bill-shipment rows x subcategories x reviews x promotions
+    rows         = bill-shipment rows x addresses x subcategories x reviews x promotions
                    (each at least 1, as a left join keeps one unmatched row)
     sales_amount = price x quantity x (sum of multipliers, or 1) x the other factors
     review_sum / review_count = the sum and count of non-null review scores
                    over the same rows.
-    order_rows / order_amount = 1 and the order-grain revenue on the row of the
-                   customer's first address, 0 and null on the others.
+    order_rows / order_amount = the orders and the order-grain revenue, both with the
+                   customer's first address.
 
-    Orders meet their bills, products and customers in this order: until the last
-    of these joins they are ids and numbers, and each join shuffles them once.
+    Orders meet their bills, customers and products in this order. What an order
+    and its customer add to the factors is multiplied before the product is known, so the
+    last join shuffles the product id, ``by`` and the measures that the reader sums.
     """
+    places = [c for c in ("country", "city") if c in by]
     ship = data.shipments.groupBy("billing_id").agg(F.count(F.lit(1)).alias("ships"))
     bills = (data.billings.join(ship, "billing_id", "left")
              .groupBy("order_id").agg(F.sum(_one(F.col("ships"))).alias("bill_rows")))
@@ -166,38 +170,45 @@ def wide_facts(data: RetailData) -> DataFrame:
                                         F.count("review_score").alias("rev_n")))
     by_address = Window.partitionBy("customer_id").orderBy("address_id", "city", "country")
     # Whether a customer is stored is asked of the addresses, of which there are fewer than orders.
-    buyers = (data.addresses.withColumn("first_address", F.row_number().over(by_address) == 1)
-              .select("customer_id", "city", "country", "first_address")
-              .join(data.customers.select("customer_id"), "customer_id", "left_semi")
+    buyers = (data.addresses.where(F.col("customer_id").isNotNull())
+              .withColumn("first_address", F.row_number().over(by_address) == 1)
+              .groupBy("customer_id", *places).agg(F.count(F.lit(1)).alias("addresses"),
+                                                   F.max("first_address").alias("first_address"))
+              .join(data.customer_ids, "customer_id", "left_semi")
               .join(revs, "customer_id", "left"))
-    orders = _with_product(_orders(data).join(bills, "order_id", "left"), data).join(buyers, "customer_id")
-    x = (_with_category(orders, data)
+    bill_rows = _one(F.col("bill_rows")) * F.col("addresses")
+    n_rows = bill_rows * _one(F.col("revs"))
+    sold = _orders(data).join(bills, "order_id", "left").join(buyers, "customer_id").select(
+        "o_product_id", *by, n_rows.alias("rows"), (F.col("quantity") * n_rows).alias("units"),
+        (F.coalesce("rev_sum", F.lit(0)) * bill_rows).alias("rev_sum"),
+        (F.coalesce("rev_n", F.lit(0)) * bill_rows).alias("rev_n"),
+        F.col("first_address").cast("bigint").alias("order_rows"),
+        F.when(F.col("first_address"), F.col("quantity")).cast("bigint").alias("order_units"))
+    if not by:
+        sold = sold.groupBy("o_product_id").agg(*[F.sum(c).alias(c) for c in sold.columns[1:]])
+    x = (_with_category(_with_product(sold, data), data)
          .join(subs.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left")
          .join(promos.withColumnRenamed("category_id", "c_category_id"), "c_category_id", "left"))
-    bill_rows = _one(F.col("bill_rows"))
-    n_subs, n_promos, n_revs = _one(F.col("subs")), _one(F.col("promos")), _one(F.col("revs"))
-    mult = F.coalesce(F.col("mult_sum"), F.lit(1)).cast("decimal(15,4)")
-    weight = (bill_rows * n_subs * n_revs).cast("decimal(19,0)")
-    per_row = exact_times(F.col("price") * F.col("quantity"), mult, 4)
-    amount = exact_times(per_row, weight, 8).cast(AMOUNT)
-    side = (bill_rows * n_subs * n_promos).cast("bigint")
+    n_subs, n_promos = _one(F.col("subs")), _one(F.col("promos"))
+
+    def amount(units: str, multiplier: str) -> Column:
+        return exact_times(F.col("price") * F.col(units), _one(F.col(multiplier)).cast("decimal(15,4)"), 4)
+
+    side = n_subs * n_promos
     return x.select(
-        "customer_id", "city", "country", "order_date", "category_name", "product_id",
-        "product_name", "price", "quantity",
-        amount.alias("sales_amount"),
-        (side * n_revs).cast("bigint").alias("rows"),
-        (F.coalesce(F.col("rev_sum"), F.lit(0)) * side).cast("double").alias("review_sum"),
-        (F.coalesce(F.col("rev_n"), F.lit(0)) * side).cast("bigint").alias("review_count"),
-        F.col("first_address").cast("bigint").alias("order_rows"),
-        F.when(F.col("first_address"), sales_amount(F.col("price"), F.col("quantity"), F.col("mult_min")))
-        .alias("order_amount"))
+        *by, "category_name",
+        exact_times(amount("units", "mult_sum"), n_subs.cast("decimal(19,0)"), 8).cast(AMOUNT).alias("sales_amount"),
+        (F.col("rows") * side).alias("rows"),
+        (F.col("rev_sum") * side).cast("double").alias("review_sum"),
+        (F.col("rev_n") * side).alias("review_count"),
+        "order_rows", amount("order_units", "mult_min").cast(AMOUNT).alias("order_amount"))
 
 
 def sales_order_grain(data: RetailData) -> DataFrame:
     """Each stored order of a stored customer with an address, counted once."""
     addr = (data.addresses.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.min(F.struct("address_id", "city", "country")).alias("a"))
-            .join(data.customers.select("customer_id"), "customer_id", "left_semi"))
+            .join(data.customer_ids, "customer_id", "left_semi"))
     bill = (data.billings.where(F.col("order_id").isNotNull()).groupBy("order_id")
             .agg(F.min("billing_id").alias("billing_id")))
     ship = (data.shipments.where(F.col("billing_id").isNotNull()).groupBy("billing_id")
@@ -424,3 +435,14 @@ CHARTS = {
     "sales_trend": sales_trend,
     "monthly_revenue": monthly_revenue,
 }
+
+# The places and dates that a chart groups the facts by, besides category names.
+GROUPED_BY = {
+    "city_sales_stats": ("city",), "city_sales_bands": ("country", "city"), "revenue_by_country": ("country",),
+    "daily_category_revenue": ("order_date",), "sales_trend": ("order_date",), "monthly_revenue": ("order_date",),
+}
+
+
+def chart(data: RetailData, name: str, grain: str = "wide") -> DataFrame:
+    """One chart's dataset, from facts that hold no more than it reads."""
+    return CHARTS[name](wide_facts(data, GROUPED_BY.get(name, ())) if grain == "wide" else facts(data, grain))

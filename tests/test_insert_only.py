@@ -74,6 +74,7 @@ def test_stored_rows_match_simulation(spark):
     plan_rows = insert_only.stored_rows(loads.first_seen_plan(df, PURCHASES)).select(COLS).collect()
     assert {r[0]: tuple(r) for r in plan_rows} == want
     assert got[500][1] == 3
+    assert sorted(r[0] for r in loads.first_seen_keys(df, PURCHASES).collect()) == sorted(want)
 
 
 def test_status_counts_match_simulation(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -97,6 +98,22 @@ def test_orders_are_shuffled_by_their_id_only_to_load_them(spark):
     assert plan.count("Exchange hashpartitioning(order_id") == 2
 
 
+def test_charts_shuffle_no_more_of_an_order_than_they_read(spark):
+    # Two rows of one made-up order, so that no side is known to be small.
+    t = tables(spark, purchases=[(1, 2, "2024-01-02", 1, "P1", "o1", TS)] * 2, addresses=[(10, "Leeds", "UK", "AB1 2CD", "1 Road", 1)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = {name: sales.chart(RetailData(spark, tables=t), name)._jdf.queryExecution().optimizedPlan().toString()
+                 for name in ("monthly_revenue", "revenue_by_category")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # What meets the products: the id, the date where it is read, and one measure.
+    sold = next(line for line in plans["monthly_revenue"].splitlines() if "AS units#" in line)
+    assert re.search(r"Project \[o_product_id#\d+, order_date#\d+, ", sold) and sold.count(" AS ") == 1
+    assert re.search(r"Aggregate \[o_product_id#\d+\], \[o_product_id#\d+, sum\(units#", plans["revenue_by_category"])
+
+
 def test_charts_of_summed_facts_equal_those_of_the_facts(one_order):
     facts = sales.wide_facts(one_order)
     places, days = sales.summed(facts)
