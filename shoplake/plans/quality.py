@@ -33,13 +33,15 @@ CHECK_OUTPUT: dict[str, tuple[tuple[str, ...] | None, bool]] = {
 }
 
 
+def covered_rows(df: DataFrame, entity_name: str) -> DataFrame:
+    """The rows an entity's check covers."""
+    return df.where(~is_empty_row(entity(entity_name).business_columns)) if CHECK_OUTPUT[entity_name][1] else df
+
+
 def checked_rows(df: DataFrame, entity_name: str) -> DataFrame:
     """The rows an entity's check covers, with ``failed_rules``."""
-    spec = entity(entity_name)
-    cols, drop_empty = CHECK_OUTPUT[entity_name]
-    if drop_empty:
-        df = df.where(~is_empty_row(spec.business_columns))
-    out = validate(df, rules_for(entity_name))
+    spec, cols = entity(entity_name), CHECK_OUTPUT[entity_name][0]
+    out = validate(covered_rows(df, entity_name), rules_for(entity_name))
     return out.select(*(cols or spec.column_names), FAILED)
 
 
@@ -51,8 +53,7 @@ def validation_summary(tables: Tables) -> DataFrame:
     """Per entity and rule: rows checked, rows failing, and the verdicts."""
     parts = []
     for name in CHECK_OUTPUT:
-        rules = [r for r, _ in rules_for(name)]
-        parts.append(rule_summary(checked_rows(tables[name], name), name, rules))
+        parts.append(rule_summary(covered_rows(tables[name], name), name, rules_for(name)))
     return reduce(DataFrame.unionByName, parts)
 
 

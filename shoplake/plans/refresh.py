@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.staging import side_by_side
 from shoplake.plans import quality, reports, sales
 from shoplake.plans.context import RetailData
 from shoplake.plans.loads import load_entity
@@ -50,17 +52,15 @@ def write_single_csv(df: DataFrame, out_dir: str, file_name: str) -> str:
 def export_reports(data: RetailData, out_dir: str, run_time: dt.datetime) -> DataFrame:
     """Write the six reports as ``<prefix>_<run stamp>.csv``; one row per report."""
     spark = data.spark
-    rows = []
-    for name, (prefix, fn) in reports.REPORTS.items():
+
+    def export(name: str) -> DataFrame:
+        prefix, fn = reports.REPORTS[name]
         file_name = f"{prefix}_{stamp(run_time)}.csv"
         path = write_single_csv(fn(data), out_dir, file_name)
         written = spark.read.options(**CSV_OPTIONS).option("header", "true").csv(path)
-        rows.append(written.agg(F.lit(name).alias("report"), F.lit(file_name).alias("file_name"),
-                                F.count(F.lit(1)).alias("row_count")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        return written.agg(F.lit(name).alias("report"), F.lit(file_name).alias("file_name"), F.count(F.lit(1)).alias("row_count"))
+
+    return reduce(DataFrame.unionByName, side_by_side(partial(export, name) for name in reports.REPORTS))
 
 
 CHART_DATASETS = (
@@ -92,16 +92,14 @@ def chart_datasets(data: RetailData, facts: DataFrame) -> dict[str, DataFrame]:
 def refresh_chart_data(data: RetailData, out_dir: str, grain: str = "wide") -> DataFrame:
     """Write every chart dataset to ``<out_dir>/<dataset>``; one row per dataset."""
     spark = data.spark
-    counts = []
-    for name, df in chart_datasets(data, sales.facts(data, grain)).items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.parquet(path).agg(
-            F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        return spark.read.parquet(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count"))
+
+    datasets = chart_datasets(data, sales.facts(data, grain))
+    return reduce(DataFrame.unionByName, side_by_side(partial(write, *dataset) for dataset in datasets.items()))
 
 
 def stored_data(spark: SparkSession, store: str) -> RetailData:
@@ -115,12 +113,10 @@ def stored_data(spark: SparkSession, store: str) -> RetailData:
 def load_all_entities(tables: Tables | dict, store: str,
                       on_invalid: str | None = "reject_batch") -> DataFrame:
     """Validated insert-only load of the twelve entities; one status row each."""
-    out = None
-    for name, spec in ENTITIES.items():
-        s = load_entity(tables[name], spec, store, on_invalid=on_invalid)
-        s = s.select(F.lit(name).alias("entity"), "*")
-        out = s if out is None else out.unionByName(s)
-    return out.select(
+    def load(name: str) -> DataFrame:
+        return load_entity(tables[name], ENTITIES[name], store, on_invalid=on_invalid).select(F.lit(name).alias("entity"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(partial(load, name) for name in ENTITIES)).select(
         "entity", "rows_read", "rows_empty",
         (F.col("rows_rejected") + F.col("rows_quarantined")).alias("rows_rejected"),
         "rows_conflicting", "rows_existing", "rows_repeated", "rows_inserted")

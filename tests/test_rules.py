@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import rules
 from shoplake.functions.dates import date_format_class, iso_date
+from shoplake.operators.validate import fails, rule_summary
 
 
 def _eval(spark, values, ddl, expr):
@@ -92,3 +93,20 @@ def test_failed_rules_in_order(spark):
     out = validate(df, rules.shopper_rules()).select("failed_rules").collect()
     assert [list(r[0]) for r in out] == [[], ["email", "phone", "card", "names"]]
     assert F is not None
+
+
+def test_failing_rows_are_found_without_listing_their_rules(spark):
+    rows = spark.createDataFrame([(1, 5), (2, 9), (3, None)], "review_id long, review_score int")
+    checks = rules.rules_for("reviews")
+    assert [r[0] for r in rows.select(fails(checks)).collect()] == [False, True, True]
+    summary = rule_summary(rows, "reviews", checks)
+    assert summary.select("rows_checked", "rows_failed", "entity_passed").collect() == [(3, 2, False)]
+    assert "lambda" not in summary._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_iso_dates_are_real_days_of_any_year(spark):
+    texts = ["2024-02-29", "2023-02-29", "1900-02-29", "0001-01-01", "9999-12-31", "2024-13-01", "2024-1-1", "2024-01-01 10:00", " 2024-01-01\n"]
+    got = _eval(spark, texts, "v string", iso_date("v").cast("string"))
+    assert got == ["2024-02-29", None, None, "0001-01-01", "9999-12-31", None, None, None, "2024-01-01"]
+    plan = spark.createDataFrame([("x",)], "v string").select(iso_date("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "yyyy-MM-dd" not in plan
